@@ -106,3 +106,31 @@ def sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
     drop = ["_blk", "_rn", "_n", "_base", "_prev_last", "_next_first",
             *[f"_lag_{c}" for c in prev_cols], *[f"_lead_{c}" for c in next_cols]]
     return out.drop(*[c for c in drop if c in out.columns])
+
+
+def trailing_window(df: DataFrame, group_cols: Sequence[str], ts_ms_col: str,
+                    window_ms: int, compute, chunk_ms: int = 86_400_000) -> DataFrame:
+    """Evaluate trailing time-range window functions in bounded chunks.
+
+    Rows are split per group into ``chunk_ms`` chunks of time; each chunk also
+    receives, as read-only halo rows, the previous chunk's rows that lie
+    within ``window_ms`` of its start, which is everything a trailing window
+    of that length can reach. ``compute(frame, order_spec, range_spec)``
+    returns ``frame`` with columns added, using ``order_spec`` (rows of the
+    group-chunk ordered by time) and ``range_spec`` (the same with a
+    ``[-window_ms, 0]`` range frame).
+    Only the chunk's own rows are returned, so one long or dense series never
+    lands whole in one task.
+    """
+    if chunk_ms < window_ms:
+        raise ValueError("chunk_ms must be at least window_ms")
+    group_cols = list(group_cols)
+    t = F.col(ts_ms_col)
+    chunk = F.floor(t / F.lit(chunk_ms))
+    owned = df.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
+    halo = (df.where(t >= (chunk + 1) * F.lit(chunk_ms) - F.lit(window_ms))
+            .withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False)))
+    both = owned.unionByName(halo)
+    order_spec = Window.partitionBy(*group_cols, "_chunk").orderBy(ts_ms_col)
+    range_spec = order_spec.rangeBetween(-window_ms, 0)
+    return compute(both, order_spec, range_spec).where("_own").drop("_chunk", "_own")

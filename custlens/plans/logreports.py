@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import logstats
+from custlens.operators import forecast, logstats
 from custlens.plans import common
 from custlens.session import run_folder
 from custlens.sources import sinks
@@ -68,3 +68,8 @@ def hot_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def updates_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return logstats.updates_per_hour(common.merged(spark, folder))
+
+
+def throughput_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour record volume per topic, from the log's hourly history."""
+    return forecast.next_hour_forecast(forecast.hourly_volume(common.decoded(spark, folder)))
