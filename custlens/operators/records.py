@@ -22,13 +22,16 @@ from custlens.sources.log import RECORD_ID, UPDATE_TOPICS, distinct_records, sel
 EVENT_COLUMNS = ["kind", "customer_id", "name", "email", "phone"]
 
 
-def decode(log: DataFrame) -> DataFrame:
+def decode(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct record with its decoded event or rejection reason.
 
     Columns: topic, partition, offset, record_ts, key, key_text, kind,
-    customer_id, name, email, phone, payload_ts, reason.
+    customer_id, name, email, phone, payload_ts, reason. With ``dedupe``
+    off the caller has already dropped copies (a stream does so with state).
     """
-    records = distinct_records(log.select("key", "value", *RECORD_ID, "timestamp"))
+    records = log.select("key", "value", *RECORD_ID, "timestamp")
+    if dedupe:
+        records = distinct_records(records)
     base = records.select(*RECORD_ID, F.col("timestamp").alias("record_ts"), "key",
                           utf8_text("key").alias("key_text"), "value")
     return codec.decode_columns(base, "value").drop("value")
@@ -104,31 +107,38 @@ def stage_counts(log: DataFrame, decoded: DataFrame) -> DataFrame:
         "topic", "stage", "reason", F.col("records").cast("bigint"))
 
 
-def error_rate_guard(decoded: DataFrame, window_s: int = 30, threshold: float = 0.1,
-                     topics=UPDATE_TOPICS) -> DataFrame:
-    """Drop-rate check for every dropped record (a reason or a null key).
+def drops(decoded_with_clock: DataFrame) -> DataFrame:
+    """Dropped records (a reason or a null key) with their task and clock.
 
-    A task is a partition number across the topics. Its records are ordered
-    as in ``merge_updates``; the clock there is the running maximum record
-    time, which equals ``stream_ts``. ``earlier_drops`` counts the task's
-    drops before the record whose clock lies within the last ``window_s``
-    seconds; ``over_threshold`` is ``earlier_drops / window_s > threshold``.
-
-    Drops are grouped by task and window-sized clock block; each block also
-    sees the previous block's drops, which is all any row can reach, so no
-    task holds more than two windows of drops.
+    The clock of a record is the running maximum record time of its task in
+    ``(stream_ts, topic, offset)`` order, which equals its ``stream_ts``.
     """
-    w_ms = window_s * 1000
-    d = with_stream_ts(select_topics(decoded, topics))
-    drops = d.where(~is_accepted()).select(
+    return decoded_with_clock.where(~is_accepted()).select(
         F.col("partition").alias("task_partition"), "topic", "offset",
         F.coalesce("reason", F.lit("null_key")).alias("reason"),
-        F.col("stream_ts").alias("clock"),
-        F.unix_millis("stream_ts").alias("clock_ms"))
-    drops = drops.withColumn("_blk", F.floor(F.col("clock_ms") / F.lit(w_ms)))
-    owned = drops.withColumn("_own", F.lit(True))
-    halo = drops.withColumn("_blk", F.col("_blk") + 1).withColumn("_own", F.lit(False))
-    both = owned.unionByName(halo)
+        F.col("stream_ts").alias("clock"))
+
+
+def score_drops(new_drops: DataFrame, window_s: int = 30, threshold: float = 0.1,
+                earlier: DataFrame | None = None) -> DataFrame:
+    """Guard verdict for each of ``new_drops``.
+
+    ``earlier_drops`` counts the task's drops before the record (in clock,
+    topic, offset order) whose clock lies within the last ``window_s``
+    seconds; ``earlier`` adds drops seen before (say, in earlier stream
+    batches) that count but are not scored. Drops are grouped by task and
+    window-sized clock block; each block also sees the previous block's
+    drops, which is all any row can reach, so no task holds more than two
+    windows of drops.
+    """
+    w_ms = window_s * 1000
+    scored_rows = new_drops.withColumn("_own", F.lit(True))
+    if earlier is not None:
+        scored_rows = scored_rows.unionByName(earlier.withColumn("_own", F.lit(False)))
+    rows = scored_rows.withColumn("clock_ms", F.unix_millis("clock")).withColumn(
+        "_blk", F.floor(F.col("clock_ms") / F.lit(w_ms)))
+    halo = rows.withColumn("_blk", F.col("_blk") + 1).withColumn("_own", F.lit(False))
+    both = rows.unionByName(halo)
     w = Window.partitionBy("task_partition", "_blk").orderBy("clock_ms", "topic", "offset")
     old = (Window.partitionBy("task_partition", "_blk").orderBy("clock_ms")
            .rangeBetween(Window.unboundedPreceding, -w_ms))
@@ -141,6 +151,16 @@ def error_rate_guard(decoded: DataFrame, window_s: int = 30, threshold: float =
     return out.withColumn("rate", rate).withColumn("over_threshold", rate > F.lit(threshold))
 
 
+def error_rate_guard(decoded: DataFrame, window_s: int = 30, threshold: float = 0.1,
+                     topics=UPDATE_TOPICS) -> DataFrame:
+    """Drop-rate check for every dropped record (a reason or a null key).
+
+    A task is a partition number across the topics. ``over_threshold`` is
+    ``earlier_drops / window_s > threshold``; see ``score_drops``.
+    """
+    return score_drops(drops(with_stream_ts(select_topics(decoded, topics))), window_s, threshold)
+
+
 def encode_events(merged: DataFrame) -> DataFrame:
     """Accepted events as tagged JSON records keyed by customer, for replay."""
     value = codec.encode_event(F.col("kind"), F.col("customer_id"), F.col("name"),
