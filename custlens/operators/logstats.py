@@ -167,3 +167,21 @@ def customer_activity(merged: DataFrame) -> DataFrame:
         *[F.count_if(F.col("kind") == k).cast("bigint").alias(f"{k}_events")
           for k in ("name", "email", "phone", "customer")],
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def key_spelling_variants(decoded: DataFrame) -> DataFrame:
+    """Keys that differ only in case or surrounding spaces.
+
+    Such spellings are distinct keys to every keyed job, so one customer's
+    updates split across profiles. One row per normalised key (trimmed,
+    lower case) with more than one spelling: the spellings and the records
+    under each normalised key. ``collect_set`` is bounded by the number of
+    spellings of one key, not by its record count.
+    """
+    keyed = decoded.where(F.col("key_text").isNotNull())
+    norm = F.lower(F.trim("key_text"))
+    per = keyed.groupBy(norm.alias("normalized_key")).agg(
+        F.count_distinct("key_text").cast("bigint").alias("spellings"),
+        F.array_sort(F.collect_set("key_text")).alias("variants"),
+        F.count(F.lit(1)).cast("bigint").alias("records"))
+    return per.where(F.col("spellings") > 1)

@@ -1,10 +1,11 @@
 """Shared first steps of the jobs: read the log, decode, merge, build histories.
 
-The decoded log and the accepted events feed several branches of every
-downstream plan (block summaries joined back, neighbours, per-key arrays).
-They are written once with a reliable checkpoint to the session's shared
-checkpoint folder, which cuts lineage (a lost executor recomputes from the
-written table, not from the raw log) and keeps the later plans small.
+The decoded log feeds several branches of every downstream plan (block
+summaries joined back, neighbours), and so do the accepted events wherever
+histories are built from them. Those are written once with a reliable
+checkpoint to the session's shared checkpoint folder, which cuts lineage (a
+lost executor recomputes from the written table, not from the raw log) and
+keeps the later plans small.
 """
 
 from __future__ import annotations
@@ -37,11 +38,15 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, records.decode(log(spark, folder)))
 
 
-def merged(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(spark, records.merge_updates(decoded(spark, folder)))
+def merged(spark: SparkSession, folder: str, keep: bool = False) -> DataFrame:
+    """Accepted events in arrival order; ``keep`` writes them once for plans
+    that read them in several branches."""
+    m = records.merge_updates(decoded(spark, folder))
+    return materialize(spark, m) if keep else m
 
 
 def versions(spark: SparkSession, folder: str, order: str = "arrival") -> tuple[DataFrame, DataFrame]:
-    """Accepted events and the version table built from them."""
-    m = merged(spark, folder)
-    return m, materialize(spark, history.versions(m, order=order))
+    """Accepted events (written once, since both outputs read them) and the
+    version table built from them."""
+    m = merged(spark, folder, keep=True)
+    return m, history.versions(m, order=order)

@@ -73,3 +73,8 @@ def updates_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def throughput_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-hour record volume per topic, from the log's hourly history."""
     return forecast.next_hour_forecast(forecast.hourly_volume(common.decoded(spark, folder)))
+
+
+def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys spelled more than one way (case, padding)."""
+    return logstats.key_spelling_variants(common.decoded(spark, folder))

@@ -336,3 +336,12 @@ SELECT request_id, received_at,
   reason
 FROM d
 """
+
+KEY_SPELLING_VARIANTS = """
+WITH k AS (SELECT DISTINCT ON (topic, "partition", "offset") try(decode(key)) AS key_text
+           FROM update_log)
+SELECT lower(trim(key_text)) AS normalized_key, count(DISTINCT key_text) AS spellings,
+  list(DISTINCT key_text ORDER BY key_text) AS variants, count(*) AS records
+FROM k WHERE key_text IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT key_text) > 1
+"""
