@@ -14,6 +14,7 @@ from custlens.operators import records
 from custlens.plans import common
 from custlens.session import ensure_checkpoint_dir, run_folder
 from custlens.sources import sinks
+from custlens.sources.log import RECORD_ID
 
 
 class DropRateExceeded(RuntimeError):
@@ -95,6 +96,10 @@ def quarantine(spark: SparkSession, decoded: DataFrame, out_dir: str,
         r = fatal[0]
         raise FatalDecodeError(f"{r['reason']} at {r['topic']}-{r['partition']}@{r['offset']}")
     sinks.write_table(records.dead_letters(decoded), f"{out_dir}/dead_letters")
+    # Null-key drops, rejections and accepted records per topic.
+    counts = records.stage_counts(decoded.select(*RECORD_ID), decoded)
+    sinks.write_table(counts.where("stage IN ('null_key', 'rejected', 'accepted')"),
+                      f"{out_dir}/drop_counts")
     breach = first_breach(records.error_rate_guard(decoded, window_s, threshold))
     if breach is not None:
         raise DropRateExceeded(breach["topic"], breach["task_partition"], breach["offset"],

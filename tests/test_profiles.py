@@ -94,3 +94,13 @@ def test_as_of_picks_the_valid_version(spark):
     # The first name version ends (09:00) before it starts; the late one is valid.
     assert rows["c1"]["last_name"] == "Kim"
     assert rows["c4"]["phone_number"] is None
+
+
+def test_profile_build_rerun_leaves_the_same_table(spark, small, workdir):
+    from custlens.plans import profiles as jobs
+
+    first = jobs.customer_profile_build(spark, small, out_dir=workdir).collect()
+    second = jobs.customer_profile_build(spark, small, out_dir=workdir).collect()
+    key = lambda r: r["customer_key"]
+    assert sorted(first, key=key) == sorted(second, key=key)
+    assert len(first) == jobs.customer_profiles(spark, small).count()

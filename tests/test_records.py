@@ -117,3 +117,24 @@ def test_encode_then_decode_gives_back_the_event(spark):
 def test_iso_instant_is_utc_text(spark):
     df = spark.createDataFrame([(at(10, 0, 5),)], "ts timestamp")
     assert df.select(codec.iso_instant(df["ts"])).first()[0] == "2026-03-02T10:00:05.000Z"
+
+
+def test_triage_job_writes_tables_and_stops_on_breach(spark, workdir):
+    import pytest
+
+    from custlens.plans.triage import DropRateExceeded, quarantine
+
+    good = [("c1", event("NameUpdated", "c1", "name", {"firstName": "A", "lastName": "B"}),
+             "name-updates", 0, 0, at(9))]
+    bad = [("k", b"{bad", "name-updates", 1, i, at(12, 0, i)) for i in range(5)]
+    decoded = records.decode(log_df(spark, good + bad))
+    with pytest.raises(DropRateExceeded) as err:
+        quarantine(spark, decoded, workdir, 30, 0.1)
+    assert (err.value.topic, err.value.partition, err.value.offset) == ("name-updates", 1, 4)
+    letters = spark.read.parquet(f"{workdir}/dead_letters")
+    assert letters.count() == 5 and "value" not in letters.columns
+    merged = quarantine(spark, decoded, workdir, 30, 0.2)
+    assert merged.count() == 1
+    counts = {(r["stage"], r["reason"]): r["records"]
+              for r in spark.read.parquet(f"{workdir}/drop_counts").collect()}
+    assert counts == {("accepted", None): 1, ("rejected", "malformed_json"): 5}
