@@ -19,11 +19,13 @@ from custlens.sources.tables import read_table
 
 
 def log(spark: SparkSession, folder: str) -> DataFrame:
+    """The update log table of ``folder``."""
     apply_job_settings(spark)
     return read_log(spark, folder)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Any table of ``folder`` by name."""
     apply_job_settings(spark)
     return read_table(spark, folder, name)
 
@@ -35,6 +37,7 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records decoded, written once to the shared checkpoint folder."""
     return materialize(spark, records.decode(log(spark, folder)))
 
 

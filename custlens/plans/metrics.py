@@ -51,6 +51,7 @@ def info_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_label_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Subtopology and partition of each task id label, per instance."""
     return M.task_label_split(_samples(spark, folder))
 
 
@@ -60,15 +61,18 @@ def bean_name_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest value of each series at the snapshot instant, within the lookback."""
     snap = M.snapshot(_samples(spark, folder), SNAPSHOT_AT, LOOKBACK_MS)
     return snap.select("metric", "labels", "ts", "value")
 
 
 def task_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks run by each stream thread and processors held by each subtopology."""
     return M.task_assignment(_samples(spark, folder))
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: sample count, mean, min, max, last and last valid value."""
     return M.series_summary(_samples(spark, folder))
 
 
@@ -81,11 +85,13 @@ def series_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """Heap and non-heap memory of each instance side by side per hour."""
     steps = M.step_values(_samples(spark, folder), "jvm_memory_bytes_used")
     return M.side_by_side(steps, "area", {"heap": "heap", "nonheap": "nonheap"})
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ids among processed-record series of the profile and phone jobs."""
     return M.label_values(_samples(spark, folder), "streams_task_process_total",
                           {"job": "profile-.*|phone-.*"}, "task_id")
 
@@ -114,6 +120,7 @@ def e2e_latency_by_subtopology(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_rate_by_task(spark: SparkSession, folder: str) -> DataFrame:
+    """Records processed per second per task, summed over instances and threads."""
     rates = _hourly_rates(spark, folder, "streams_task_process_total")
     return rates.groupBy("hour", L.get(F.col("lm"), "job").alias("job"),
                          L.get(F.col("lm"), "task_id").alias("task_id")).agg(
@@ -121,18 +128,21 @@ def process_rate_by_task(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cpu_usage_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU seconds used per second by each instance, from a resetting counter."""
     rates = _hourly_rates(spark, folder, "process_cpu_seconds_total")
     return rates.groupBy(L.get(F.col("lm"), "instance").alias("instance"), "hour").agg(
         F.sum("rate").alias("cpu"))
 
 
 def thread_poll_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Average share of time stream threads spend polling, per job and hour."""
     steps = M.step_values(_samples(spark, folder), "streams_thread_poll_ratio")
     return steps.groupBy("hour", L.get(F.col("lm"), "job").alias("job")).agg(
         F.avg("value").alias("ratio"))
 
 
 def broker_request_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker p99 request latency per request type, averaged across brokers per hour."""
     steps = M.step_values(_samples(spark, folder), "broker_request_latency_p99")
     return steps.groupBy("hour", L.get(F.col("lm"), "request").alias("request")).agg(
         F.avg("value").alias("p99_ms"))

@@ -32,10 +32,12 @@ def history_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer id of each key: the first non-null id among its accepted events."""
     return profiles.customer_ids(common.merged(spark, folder))
 
 
 def current_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's current name: the payload of its last name event, even a null one."""
     return profiles.current_names(common.merged(spark, folder))
 
 
@@ -114,24 +116,29 @@ def profile_as_of(spark: SparkSession, folder: str, instant: str = AS_OF) -> Dat
 
 
 def late_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """History versions that end before they start, with the gap in milliseconds."""
     _, hist = common.versions(spark, folder)
     return history.late_versions(hist)
 
 
 def history_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attribute, keys and versions that break each history law."""
     _, hist = common.versions(spark, folder)
     return history.history_checks(hist)
 
 
 def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, accepted events of each kind and the first and last record time."""
     return logstats.customer_activity(common.merged(spark, folder))
 
 
 def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored profile snapshot parsed into the profile schema."""
     return profiles.parse_snapshot(common.table(spark, folder, "profile_snapshot"))
 
 
 def merged_with_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles with the whole log merged in (without writing)."""
     merged, hist = common.versions(spark, folder)
     return profiles.merge_snapshot(stored_profiles(spark, folder), merged, hist)
 

@@ -21,28 +21,34 @@ def _phone_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phone_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every phone version of every profile that holds a phone, with the customer id."""
     merged, hist = common.versions(spark, folder)
     return shared.phone_versions(hist, profiles.customer_ids(merged))
 
 
 def phone_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (digits-only phone, customer id) pairs with first start and version count."""
     return _phone_pairs(spark, folder)
 
 
 def customers_per_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer id that has held each phone number, in first-seen order."""
     return shared.customers_per_phone(_phone_pairs(spark, folder))
 
 
 def shared_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers that more than one customer has held, customers in first-seen order."""
     return shared.shared_phones(shared.customers_per_phone(_phone_pairs(spark, folder)))
 
 
 def shared_phone_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert each time a phone's list of holders grows to two or more."""
     pairs = _phone_pairs(spark, folder)
     return shared.shared_phone_alerts(pairs, shared.customers_per_phone(pairs))
 
 
 def top_shared_phones(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The phone numbers held by the most customers (placeholders, fraud rings)."""
     return shared.top_values(shared.customers_per_phone(_phone_pairs(spark, folder)), "phone", k)
 
 
