@@ -113,3 +113,29 @@ def test_ingest_stream_gives_each_request_one_offset(spark, small, workdir):
     for tp, offsets in by_partition.items():
         start = ends.get(tp, 0)
         assert sorted(offsets) == list(range(start, start + len(offsets)))
+
+
+def test_triage_stream_reports_stage_counts(spark, small, workdir):
+    from custlens.streaming.triage import run_triage_stream
+
+    taps = run_triage_stream(spark, streams.table_files(small, "update_log"), workdir)
+    read = sum(int(t["log_read"]["records"]) for t in taps if "log_read" in t)
+    kept = sum(int(t["log_distinct"]["records"]) for t in taps if "log_distinct" in t)
+    log = spark.read.parquet(os.path.join(small, "update_log.parquet"))
+    assert read == log.count()
+    assert kept == log.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_dead_letter_stream_stops_at_the_breach(spark, workdir):
+    import pytest
+    from builders import at, log_df
+    from pyspark.errors import StreamingQueryException
+
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [("k", b"{bad", "name-updates", 2, i, at(12, 0, i)) for i in range(6)]
+    log_df(spark, rows).coalesce(1).write.parquet(os.path.join(root, "update_log.parquet"))
+    with pytest.raises(StreamingQueryException) as err:
+        streams.dead_letter_stream(spark, root, work=workdir)
+    assert "name-updates-2@4" in str(err.value)
+    letters = spark.read.parquet(os.path.join(workdir, "dead_letters"))
+    assert sorted(r["offset"] for r in letters.collect()) == [0, 1, 2, 3]
