@@ -38,9 +38,8 @@ REASONS = ("null_value", "malformed_json", "missing_type", "unknown_type", "bad_
 
 
 def _type_columns() -> dict[str, str]:
-    """JSON paths whose types decide the reason, and their column names."""
-    paths = {"_t_root": "$", "_t_tag": '$["$type"]', "_t_id": "$.customerId",
-             "_t_ts": "$.timestamp"}
+    """Payload paths whose JSON types decide the shape check, by column name."""
+    paths = {}
     for p, struct in schemas.PAYLOADS.items():
         paths[f"_t_{p}"] = f"$.{p}"
         for field in struct.fieldNames():
@@ -48,6 +47,11 @@ def _type_columns() -> dict[str, str]:
     return paths
 
 
+def _jtype(v: Column, path: str) -> Column:
+    """JSON type at ``path`` ('STRING', 'VOID' for null, 'OBJECT<..>', ...); null if absent."""
+    return F.schema_of_variant(F.variant_get(v, F.lit(path), "variant"))
+
+
 def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add decoded event columns for the binary JSON column ``value_col``.
 
@@ -59,19 +63,34 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     that is not ISO-8601 instant text). Rejected rows carry no kind or
     payload. Unknown fields are ignored and text is kept as written.
 
-    The work is split into projections (parse once, then read the JSON type
-    at each path, then decide) so every step is evaluated once per row.
+    The work is split into projections (parse once, find the kind, then read
+    the JSON types the kind needs, then decide) so each step runs once per
+    row, and a row only pays for the type checks of its own payloads. A
+    parsed value is an object exactly when its text starts with ``{``.
     """
     cols = [c for c in df.columns]
     v = F.col("_v")
-    parsed = df.withColumn("_v", F.try_parse_json(F.try_validate_utf8(F.col(value_col).cast("string"))))
-    paths = _type_columns()
-    typed = parsed.select(
-        *cols, "_v",
-        *[F.schema_of_variant(F.variant_get(v, F.lit(path), "variant")).alias(name)
-          for name, path in paths.items()],
-        F.try_variant_get(v, '$["$type"]', "string").alias("_tag"),
-        F.try_variant_get(v, "$.timestamp", "string").alias("_ts_text"))
+    text = F.try_validate_utf8(F.col(value_col).cast("string"))
+    parsed = df.select(*cols, F.try_parse_json(text).alias("_v"),
+                       text.rlike(r"^\s*\{").alias("_is_object"))
+    tagged = parsed.select(
+        *cols, "_v", "_is_object",
+        _jtype(v, '$["$type"]').alias("_t_tag"),
+        F.try_variant_get(v, '$["$type"]', "string").alias("_tag"))
+    tag_kind = _kind_of_tag(F.substring_index(F.col("_tag"), ".", -1))
+    kinded = tagged.withColumn("_kind", F.when(F.col("_t_tag") == "STRING", tag_kind))
+    kind = F.col("_kind")
+
+    def carried_by(p: str) -> Column:
+        return kind.isin([k for k, ps in KIND_PAYLOADS.items() if p in ps])
+
+    typed = kinded.select(
+        *cols, "_v", "_is_object", "_t_tag", "_kind",
+        F.when(kind.isNotNull(), _jtype(v, "$.customerId")).alias("_t_id"),
+        F.when(kind.isNotNull(), _jtype(v, "$.timestamp")).alias("_t_ts"),
+        F.when(kind.isNotNull(), F.try_variant_get(v, "$.timestamp", "string")).alias("_ts_text"),
+        *[F.when(carried_by(name.split("_")[2]), _jtype(v, path)).alias(name)
+          for name, path in _type_columns().items()])
 
     def null_or_string(name: str) -> Column:
         t = F.col(name)
@@ -87,9 +106,6 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
             ok = ok & null_or_string(f"_t_{p}_{field}")
         return ok
 
-    tag_kind = _kind_of_tag(F.substring_index(F.col("_tag"), ".", -1))
-    kinded = typed.withColumn("_kind", F.when(F.col("_t_tag") == "STRING", tag_kind))
-    kind = F.col("_kind")
     t_ts = F.col("_t_ts")
     ts_ok = t_ts.isNull() | (t_ts == "VOID") | (
         (t_ts == "STRING") & F.coalesce(F.col("_ts_text").rlike(ISO_INSTANT), F.lit(False)))
@@ -103,11 +119,11 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("malformed_json"))
-        .when(~F.col("_t_root").startswith("OBJECT") | F.col("_t_tag").isNull()
+        .when(~F.coalesce(F.col("_is_object"), F.lit(False)) | F.col("_t_tag").isNull()
               | (F.col("_t_tag") != "STRING"), F.lit("missing_type"))
         .when(kind.isNull(), F.lit("unknown_type"))
         .when(~shape_ok, F.lit("bad_shape")))
-    decided = kinded.withColumn("reason", reason)
+    decided = typed.withColumn("reason", reason)
     good = F.col("reason").isNull()
 
     def payload(name: str) -> Column:
