@@ -121,7 +121,7 @@ def drops(decoded_with_clock: DataFrame) -> DataFrame:
 
 def score_drops(new_drops: DataFrame, window_s: int = 30, threshold: float = 0.1,
                 earlier: DataFrame | None = None) -> DataFrame:
-    """Guard verdict for each of ``new_drops``.
+    """Guard decision for each of ``new_drops``.
 
     ``earlier_drops`` counts the task's drops before the record (in clock,
     topic, offset order) whose clock lies within the last ``window_s``

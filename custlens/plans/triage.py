@@ -61,7 +61,7 @@ def update_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_rate_guard(spark: SparkSession, folder: str, window_s: int = 30,
                      threshold: float = 0.1) -> DataFrame:
-    """Drop-rate verdict for every dropped record."""
+    """Drop-rate decision for every dropped record."""
     return records.error_rate_guard(common.decoded(spark, folder), window_s, threshold)
 
 
