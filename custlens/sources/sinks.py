@@ -5,7 +5,7 @@ version partitions (``_version=<n>``). Writing a version overwrites only
 that partition (dynamic partition overwrite), so repeating a write with the
 same version (a retried batch, a rerun) is idempotent. Reading takes, per
 key, the row of the highest version; ``compact`` rewrites the table as a
-single version when many have piled up.
+single version into a new folder when many have piled up.
 """
 
 from __future__ import annotations
@@ -56,3 +56,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def compact(spark: SparkSession, path: str, key_cols: Sequence[str], target: str,
+            version: int = 0) -> DataFrame:
+    """Write the latest row per key of the table at ``path`` to ``target`` as
+    one version, and return the compacted table.
+
+    The source is left untouched (a table cannot be rewritten while it is
+    read); point readers at ``target`` once it is written.
+    """
+    write_version(read_latest(spark, path, key_cols), target, version)
+    return read_latest(spark, target, key_cols)

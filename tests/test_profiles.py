@@ -104,3 +104,16 @@ def test_profile_build_rerun_leaves_the_same_table(spark, small, workdir):
     key = lambda r: r["customer_key"]
     assert sorted(first, key=key) == sorted(second, key=key)
     assert len(first) == jobs.customer_profiles(spark, small).count()
+
+
+def test_versioned_table_keeps_the_latest_row_per_key(spark, workdir):
+    from custlens.sources import sinks
+
+    t = f"{workdir}/table"
+    sinks.write_version(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), t, 1)
+    sinks.write_version(spark.createDataFrame([("a", 2)], "k string, v int"), t, 2)
+    sinks.write_version(spark.createDataFrame([("a", 3)], "k string, v int"), t, 2)
+    got = {r["k"]: r["v"] for r in sinks.read_latest(spark, t, ["k"]).collect()}
+    assert got == {"a": 3, "b": 1}
+    compacted = sinks.compact(spark, t, ["k"], f"{workdir}/compacted")
+    assert {r["k"]: r["v"] for r in compacted.collect()} == got
