@@ -7,6 +7,8 @@ one they write under a fresh folder in the session's shared work root.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,9 @@ def quarantine(spark: SparkSession, decoded: DataFrame, out_dir: str,
                window_s: int = 30, threshold: float = 0.1) -> DataFrame:
     """Write the dead-letter table, enforce the guard, return accepted events.
 
+    Dead letters and drop counts are written as a new version of their
+    tables under ``out_dir``; read them with ``sinks.read_latest``.
+
     Raises ``FatalDecodeError`` on a system-fault cause and
     ``DropRateExceeded`` at the first over-threshold drop.
     """
@@ -95,11 +100,12 @@ def quarantine(spark: SparkSession, decoded: DataFrame, out_dir: str,
     if fatal:
         r = fatal[0]
         raise FatalDecodeError(f"{r['reason']} at {r['topic']}-{r['partition']}@{r['offset']}")
-    sinks.write_table(records.dead_letters(decoded), f"{out_dir}/dead_letters")
+    run = int(time.time() * 1000)
+    sinks.write_version(records.dead_letters(decoded), f"{out_dir}/dead_letters", run)
     # Null-key drops, rejections and accepted records per topic.
     counts = records.stage_counts(decoded.select(*RECORD_ID), decoded)
-    sinks.write_table(counts.where("stage IN ('null_key', 'rejected', 'accepted')"),
-                      f"{out_dir}/drop_counts")
+    sinks.write_version(counts.where("stage IN ('null_key', 'rejected', 'accepted')"),
+                        f"{out_dir}/drop_counts", run)
     breach = first_breach(records.error_rate_guard(decoded, window_s, threshold))
     if breach is not None:
         raise DropRateExceeded(breach["topic"], breach["task_partition"], breach["offset"],

@@ -1,9 +1,11 @@
 """Keyed tables written as versioned Parquet folders.
 
 Plain Parquet has no row-level upsert, so a keyed table is a folder of
-version partitions (``_version=<n>``). Writing a version overwrites only
-that partition (dynamic partition overwrite), so repeating a write with the
-same version (a retried batch, a rerun) is idempotent. Reading takes, per
+version partitions (``_version=<n>``). A job writes its own version: a run
+takes a new one, a stream batch its batch id. Writing a version replaces
+only that version's partition (dynamic partition overwrite), which holds
+only what an earlier attempt of the same batch wrote, so a retried batch is
+idempotent and nothing else in the table is touched. Reading takes, per
 key, the row of the highest version; ``compact`` rewrites the table as a
 single version into a new folder when many have piled up.
 """
@@ -49,8 +51,9 @@ def read_all(spark: SparkSession, path: str, before_version: int | None = None)
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` as a new table at ``path``; an existing table there is an
+    error, never replaced."""
+    w = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         w = w.option("header", "true")
     if partition_by:

@@ -123,6 +123,7 @@ def test_triage_job_writes_tables_and_stops_on_breach(spark, workdir):
     import pytest
 
     from custlens.plans.triage import DropRateExceeded, quarantine
+    from custlens.sources import sinks
 
     good = [("c1", event("NameUpdated", "c1", "name", {"firstName": "A", "lastName": "B"}),
              "name-updates", 0, 0, at(9))]
@@ -131,10 +132,13 @@ def test_triage_job_writes_tables_and_stops_on_breach(spark, workdir):
     with pytest.raises(DropRateExceeded) as err:
         quarantine(spark, decoded, workdir, 30, 0.1)
     assert (err.value.topic, err.value.partition, err.value.offset) == ("name-updates", 1, 4)
-    letters = spark.read.parquet(f"{workdir}/dead_letters")
+    letters = sinks.read_latest(spark, f"{workdir}/dead_letters", ["topic", "partition", "offset"])
     assert letters.count() == 5 and "value" not in letters.columns
     merged = quarantine(spark, decoded, workdir, 30, 0.2)
     assert merged.count() == 1
+    assert sinks.read_latest(spark, f"{workdir}/dead_letters",
+                             ["topic", "partition", "offset"]).count() == 5
     counts = {(r["stage"], r["reason"]): r["records"]
-              for r in spark.read.parquet(f"{workdir}/drop_counts").collect()}
+              for r in sinks.read_latest(spark, f"{workdir}/drop_counts",
+                                         ["topic", "stage", "reason"]).collect()}
     assert counts == {("accepted", None): 1, ("rejected", "malformed_json"): 5}

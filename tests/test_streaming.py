@@ -139,3 +139,9 @@ def test_dead_letter_stream_stops_at_the_breach(spark, workdir):
     assert "name-updates-2@4" in str(err.value)
     letters = spark.read.parquet(os.path.join(workdir, "dead_letters"))
     assert sorted(r["offset"] for r in letters.collect()) == [0, 1, 2, 3]
+
+
+def test_shared_phone_stream_resumes_without_repeats(spark, small, workdir):
+    first = streams.shared_phone_stream(spark, small, work=workdir, max_files_per_trigger=4)
+    again = streams.shared_phone_stream(spark, small, work=workdir, max_files_per_trigger=4)
+    _same(again, first)
