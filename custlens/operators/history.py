@@ -115,3 +115,52 @@ def as_of(hist: DataFrame, keys: DataFrame, instant) -> DataFrame:
         F.col("name.lastName").alias("last_name"),
         F.col("email.email").alias("email"),
         F.col("phone.phoneNumber").alias("phone_number"))
+
+
+# Quality issues looked for in attribute values: (attribute, issue, regular
+# expression on the value text). A value can have several issues; a name has
+# the issue when its first or its last name has it.
+QUALITY_CHECKS = [
+    ("names", "padded", r"^\s|\s$"),
+    ("names", "all_upper_case", r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$"),
+    ("names", "combining_marks", r"\p{M}"),
+    ("names", "very_long", r"^.{101,}$"),
+    ("emails", "padded", r"^\s|\s$"),
+    ("emails", "upper_case", r"\p{Lu}"),
+    ("emails", "no_domain", r"^[^@]*$|@\s*$"),
+    ("phones", "no_digits", r"^[^0-9]*$"),
+    ("phones", "all_zero_digits", r"^[^1-9]*0[^1-9]*$"),
+    ("phones", "country_code", r"^\s*\+"),
+    ("phones", "extension", r"(?i)(ext|x)\.?\s*[0-9]+\s*$"),
+    ("phones", "non_ascii_digits", r"[\p{Nd}&&[^0-9]]"),
+    ("phones", "padded", r"^\s|\s$"),
+]
+
+# Text fields of each attribute's element that the checks read.
+QUALITY_FIELDS = {
+    "names": ("name.firstName", "name.lastName"),
+    "emails": ("email.email",),
+    "phones": ("phone.phoneNumber",),
+}
+
+
+def contact_quality(hist: DataFrame) -> DataFrame:
+    """Count history versions and customers per attribute and quality issue.
+
+    Each version's value text is tested against every check of its
+    attribute; one row per (attribute, issue) with at least one hit. The
+    checks are regular expressions evaluated in the JVM, and the counts are
+    partial aggregates, so a key with many versions adds rows, not skew.
+    """
+    def has(attribute: str, pattern: str) -> F.Column:
+        hit = F.lit(False)
+        for field in QUALITY_FIELDS[attribute]:
+            hit = hit | F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+        return (F.col("attribute") == attribute) & hit
+
+    hits = F.array(*[F.when(has(a, pattern), F.lit(issue)) for a, issue, pattern in QUALITY_CHECKS])
+    flagged = hist.select("attribute", "customer_key",
+                          F.explode(F.array_compact(hits)).alias("issue"))
+    return flagged.groupBy("attribute", "issue").agg(
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.count_distinct("customer_key").cast("bigint").alias("customers"))

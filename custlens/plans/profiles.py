@@ -159,3 +159,11 @@ def profile_snapshot_merge(spark: SparkSession, folder: str, out_dir: str | None
     upserts = profiles.merge_snapshot(stored, merged, hist).join(touched, "customer_key", "left_semi")
     sinks.write_version(upserts, table, 1)
     return sinks.read_latest(spark, table, ["customer_key"])
+
+
+def contact_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions and customers per attribute with each kind of dirty value
+    (padding, case, missing domain, placeholders, extensions, country codes,
+    non-ASCII digits, combining marks), to size normalisation work."""
+    _, hist = common.versions(spark, folder)
+    return history.contact_quality(hist)

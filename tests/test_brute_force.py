@@ -4,10 +4,12 @@ collected inputs of the smallest tables."""
 import datetime as dt
 import json
 import math
+import re
+import unicodedata
 
 import pytest
 
-from custlens.plans import common, logreports, metrics, profiles, shared
+from custlens.plans import common, logreports, metrics, profiles, shared, triage
 
 
 @pytest.fixture(scope="module")
@@ -128,7 +130,6 @@ def test_anomaly_flags_match_a_plain_baseline(spark, small):
 
 
 def test_encoded_events_are_tagged_json(spark, small, events):
-    from custlens.plans import triage
     out = triage.encode_events(spark, small).collect()
     assert len(out) == sum(len(v) for v in events.values())
     tags = {"name": "NameUpdated", "email": "EmailUpdated", "phone": "PhoneUpdated",
@@ -140,3 +141,64 @@ def test_encoded_events_are_tagged_json(spark, small, events):
         assert v["$type"] == tags[e["kind"]] and v["customerId"] == e["customer_id"]
         assert v["timestamp"] == e["ts"].strftime("%Y-%m-%dT%H:%M:%S.") + \
             f"{e['ts'].microsecond // 1000:03d}Z"
+
+
+def _issues(attribute, values):
+    ws = " \t\n\x0b\x0c\r"
+    cats = lambda s: [unicodedata.category(c) for c in s]
+    out = set()
+    for s in values:
+        if s is None:
+            continue
+        padded = len(s) > 0 and (s[0] in ws or s[-1] in ws)
+        if attribute == "names":
+            if padded:
+                out.add("padded")
+            if "Lu" in cats(s) and "Ll" not in cats(s):
+                out.add("all_upper_case")
+            if any(c.startswith("M") for c in cats(s)):
+                out.add("combining_marks")
+            if len(s) > 100:
+                out.add("very_long")
+        elif attribute == "emails":
+            if padded:
+                out.add("padded")
+            if "Lu" in cats(s):
+                out.add("upper_case")
+            if "@" not in s or s[s.rindex("@") + 1:].strip(ws) == "":
+                out.add("no_domain")
+        else:
+            digits = [c for c in s if "0" <= c <= "9"]
+            if not digits:
+                out.add("no_digits")
+            if digits and set(digits) == {"0"}:
+                out.add("all_zero_digits")
+            if s.lstrip(ws).startswith("+"):
+                out.add("country_code")
+            if re.search(r"(ext|x)\.?[ \t\n\x0b\x0c\r]*[0-9]+[ \t\n\x0b\x0c\r]*$", s, re.I):
+                out.add("extension")
+            if any(unicodedata.category(c) == "Nd" and not ("0" <= c <= "9") for c in s):
+                out.add("non_ascii_digits")
+            if padded:
+                out.add("padded")
+    return out
+
+
+def test_contact_quality_matches_plain_checks(spark, small, events):
+    want = {}
+    fields = {"name": ("names", ("firstName", "lastName")), "email": ("emails", ("email",)),
+              "phone": ("phones", ("phoneNumber",))}
+    for key, evs in events.items():
+        for e in evs:
+            if e["kind"] not in fields:
+                continue
+            attribute, names = fields[e["kind"]]
+            payload = e[e["kind"]]
+            values = [payload[n] for n in names] if payload is not None else []
+            for issue in _issues(attribute, values):
+                v, c = want.get((attribute, issue), (0, set()))
+                c.add(key)
+                want[(attribute, issue)] = (v + 1, c)
+    got = {(r["attribute"], r["issue"]): (r["versions"], r["customers"])
+           for r in profiles.contact_quality(spark, small).collect()}
+    assert got == {k: (v, len(c)) for k, (v, c) in want.items()}
