@@ -345,3 +345,19 @@ SELECT lower(trim(key_text)) AS normalized_key, count(DISTINCT key_text) AS spel
 FROM k WHERE key_text IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT key_text) > 1
 """
+
+PARTITION_HEALTH = f"""
+WITH d AS ({DECODED_RECORDS}),
+s AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM d
+)
+SELECT topic, "partition",
+  count(*) FILTER (WHERE reason IS NULL AND key_text IS NOT NULL) AS processed,
+  count(*) FILTER (WHERE NOT (reason IS NULL AND key_text IS NOT NULL)) AS dropped,
+  count(DISTINCT key_text) AS distinct_keys,
+  count(*) FILTER (WHERE prev_max > record_ts) AS late_records,
+  coalesce(max(greatest(epoch_ms(prev_max) - epoch_ms(record_ts), 0)), 0) AS max_lateness_ms
+FROM s GROUP BY topic, "partition"
+"""

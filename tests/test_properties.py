@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from custlens.operators import ordering
-from custlens.plans import common, logreports, metrics, profiles, shared, triage
+from custlens.operators import ordering, records
+from custlens.plans import common, ingest, logreports, metrics, profiles, shared, triage
 
 
 def test_sequence_matches_plain_windows_on_a_skewed_group(spark):
@@ -196,3 +196,48 @@ def test_odd_tables_run_and_keep_laws(spark, data_root):
     assert shared.shared_phones(spark, odd).where(F.size("customer_ids") < 2).count() == 0
     assert profiles.customer_profiles(spark, odd).count() == \
         triage.merged_updates(spark, odd).select("customer_key").distinct().count()
+
+
+def test_guard_matches_its_definition(spark, medium):
+    decoded = common.decoded(spark, medium)
+    stamped = records.with_stream_ts(decoded).collect()
+    by_task = {}
+    for r in stamped:
+        by_task.setdefault(r["partition"], []).append(r)
+    want = {}
+    for task, rows in by_task.items():
+        rows.sort(key=lambda r: (r["stream_ts"], r["topic"], r["offset"]))
+        clock = None
+        drops = []
+        for r in rows:
+            clock = r["record_ts"] if clock is None else max(clock, r["record_ts"])
+            if r["reason"] is None and r["key_text"] is not None:
+                continue
+            earlier = sum(1 for c in drops if c > clock - dt.timedelta(seconds=30))
+            want[(r["topic"], task, r["offset"])] = (clock, earlier)
+            drops.append(clock)
+    got = {(r["topic"], r["task_partition"], r["offset"]): (r["clock"], r["earlier_drops"])
+           for r in triage.error_rate_guard(spark, medium).collect()}
+    assert got == want
+
+
+def test_append_receipts_keep_customers_together_and_offsets_gap_free(spark, small):
+    receipts = ingest.append_receipts(spark, small).collect()
+    routed = {r["request_id"]: r for r in ingest.ingest_routing(spark, small).collect()}
+    assert {r["request_id"] for r in receipts} == {k for k, v in routed.items() if v["reason"] is None}
+    where = {}
+    for r in receipts:
+        cid = routed[r["request_id"]]["customer_id"]
+        if cid is not None:
+            where.setdefault((r["topic"], cid), set()).add(r["partition"])
+    assert all(len(p) == 1 for p in where.values())
+    ends = {(r["topic"], r["partition"]): r["end_offset"]
+            for r in logreports.end_offsets(spark, small).collect()}
+    per = {}
+    for r in receipts:
+        per.setdefault((r["topic"], r["partition"]), []).append(
+            (r["timestamp"], r["request_id"], r["offset"]))
+    for tp, rows in per.items():
+        rows.sort()
+        start = ends.get(tp, 0)
+        assert [o for _, _, o in rows] == list(range(start, start + len(rows)))
