@@ -202,3 +202,38 @@ def test_contact_quality_matches_plain_checks(spark, small, events):
     got = {(r["attribute"], r["issue"]): (r["versions"], r["customers"])
            for r in profiles.contact_quality(spark, small).collect()}
     assert got == {k: (v, len(c)) for k, (v, c) in want.items()}
+
+
+def _iso(text):
+    if text is None:
+        return None
+    return dt.datetime.fromisoformat(text).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_snapshot_merge_follows_its_rules(spark, small, events, workdir):
+    stored = {r["customer_key"]: r for r in
+              common.table(spark, small, "profile_snapshot").collect()}
+    got = {r["customer_key"]: r for r in
+           profiles.profile_snapshot_merge(spark, small, out_dir=workdir).collect()}
+    assert set(got) == set(stored) | set(events)
+    for key, row in got.items():
+        s = stored.get(key)
+        evs = events.get(key, [])
+        new = _history(evs, 10 ** 9)
+        for a in ("names", "emails", "phones"):
+            old = [{"start": _iso(v["start"]), "end": _iso(v["end"]), "element": v["element"]}
+                   for v in (json.loads(s[a]) if s else [])]
+            if old and new[a]:
+                old[-1]["end"] = new[a][0]["start"]
+            have = [{"start": v["start"], "end": v["end"],
+                     "element": v["element"].asDict() if v["element"] else None} for v in row[a]]
+            assert have == old + new[a], (key, a)
+        ids = [e["customer_id"] for e in evs if e["customer_id"] is not None]
+        want_id = s["customerId"] if s and s["customerId"] is not None else (ids[0] if ids else None)
+        assert row["customerId"] == want_id
+        names = [e for e in evs if e["kind"] == "name"]
+        if names:
+            want_name = names[-1]["name"].asDict() if names[-1]["name"] else None
+        else:
+            want_name = json.loads(s["name"]) if s and s["name"] else None
+        assert (row["name"].asDict() if row["name"] else None) == want_name
