@@ -145,3 +145,10 @@ def test_shared_phone_stream_resumes_without_repeats(spark, small, workdir):
     first = streams.shared_phone_stream(spark, small, work=workdir, max_files_per_trigger=4)
     again = streams.shared_phone_stream(spark, small, work=workdir, max_files_per_trigger=4)
     _same(again, first)
+
+
+def test_console_view_runs(spark, small, workdir):
+    from custlens.streaming.triage import run_console_updates
+
+    run_console_updates(spark, streams.table_files(small, "update_log"), workdir, rows_per_batch=3)
+    assert os.listdir(os.path.join(workdir, "checkpoints", "console", "commits"))
