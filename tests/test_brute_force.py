@@ -9,6 +9,7 @@ import unicodedata
 
 import pytest
 
+from custlens.operators import forecast
 from custlens.plans import common, logreports, metrics, profiles, shared, triage
 
 
@@ -237,3 +238,21 @@ def test_snapshot_merge_follows_its_rules(spark, small, events, workdir):
         else:
             want_name = json.loads(s["name"]) if s and s["name"] else None
         assert (row["name"].asDict() if row["name"] else None) == want_name
+
+
+def test_forecast_beats_last_hour_on_held_out_hours(spark, medium):
+    volume = forecast.hourly_volume(common.decoded(spark, medium)).cache()
+    hours = {}
+    for r in volume.collect():
+        hours.setdefault(r["topic"], {})[r["hour"]] = r["records"]
+    last = max(h for t in hours.values() for h in t)
+    blend, naive = [], []
+    for back in range(48, 0, -1):
+        cut = last - dt.timedelta(hours=back - 1)
+        got = {r["topic"]: r["forecast_records"]
+               for r in forecast.next_hour_forecast(volume, until=cut).collect()}
+        for topic, counts in hours.items():
+            actual = counts.get(cut, 0)
+            blend.append(abs(got[topic] - actual))
+            naive.append(abs(counts.get(cut - dt.timedelta(hours=1), 0) - actual))
+    assert sum(blend) < sum(naive)
