@@ -361,3 +361,27 @@ SELECT topic, "partition",
   coalesce(max(greatest(epoch_ms(prev_max) - epoch_ms(record_ts), 0)), 0) AS max_lateness_ms
 FROM s GROUP BY topic, "partition"
 """
+
+# Drop-rate guard with W = 30 s and threshold 0.1, as a range self-join.
+ERROR_RATE_GUARD = f"""
+WITH d AS ({DECODED_RECORDS}),
+s AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock
+  FROM d WHERE topic IN ('name-updates', 'email-updates', 'phone-updates')
+),
+drops AS (
+  SELECT "partition" AS task_partition, topic, "offset", coalesce(reason, 'null_key') AS reason, clock
+  FROM s WHERE NOT (reason IS NULL AND key_text IS NOT NULL)
+),
+scored AS (
+  SELECT a.task_partition, a.topic, a."offset", a.reason, a.clock,
+    count(b.clock) AS earlier_drops
+  FROM drops a LEFT JOIN drops b
+    ON b.task_partition = a.task_partition
+   AND (b.clock, b.topic, b."offset") < (a.clock, a.topic, a."offset")
+   AND b.clock > a.clock - INTERVAL 30 SECOND
+  GROUP BY ALL
+)
+SELECT *, earlier_drops / 30.0 AS rate, earlier_drops / 30.0 > 0.1 AS over_threshold FROM scored
+"""
