@@ -6,6 +6,7 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,7 @@ BYTES_PER_CALL = 4_000_000
 
 def slices_by_size(texts: pa.Array, limit: int = BYTES_PER_CALL) -> Iterator[tuple[int, int]]:
     """Row ranges of an array of texts that hold about ``limit`` bytes each."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for row, size in enumerate(sizes):
         if row > start and held + size > limit:
