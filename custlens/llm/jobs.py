@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import byte_bpe, token_counts
+from custlens.llm import (byte_bpe, page_text, personal_data, quality_model, quality_rules,
+                          token_counts)
 
 CONTEXT_TOKENS = 2048
+# Score from which a document counts as good.
+GOOD_SCORE = 0.3
+# One document in this many is held out from fitting.
+HELD_OUT = 5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +39,59 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and their digest.
+
+    (doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans). The digest
+    covers the four exact formats; ``spans`` lists all kinds.
+    """
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[number_of(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality metrics of every document and whether the rules keep it.
+
+    (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, kept)
+    """
+    return quality_rules.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score for every document, with a fifth of them held out.
+
+    (doc_id, held_out, score, predicted)
+    """
+    def held_out() -> Column:
+        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT == 0
+
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~held_out())
+    model = quality_model.fit_on_table(documents, labels)
+    return quality_model.score_texts(documents, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page: (page_id, url, text, n_chars)."""
+    texts = page_text.extract_texts(_table(spark, folder, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
