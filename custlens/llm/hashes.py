@@ -68,3 +68,28 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for offset in range(size):
         total = total * BASE + words[offset:offset + count]
     return mix(total)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words, given bounds that count words."""
+    steps = np.full(len(words) + 1, BASE, dtype=np.uint64)
+    back = np.full(len(words) + 1, BASE_INVERSE, dtype=np.uint64)
+    steps[0] = back[0] = 1
+    powers, inverses = np.cumprod(steps), np.cumprod(back)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[:-1])])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+_ASCII_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+_FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+
+
+def plain_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words regardless of case and punctuation: (hashes, starts, ends, bytes).
+
+    Words are runs of letters and digits; every character beyond ASCII counts
+    as a letter. Bounds count bytes.
+    """
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts, ends = word_bounds(_ASCII_WORD[data])
+    return word_hashes(_FOLDED[data], starts, ends), starts, ends, data

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import (byte_bpe, page_text, personal_data, quality_model, quality_rules,
-                          token_counts)
+from custlens.llm import (byte_bpe, contamination, line_duplicates, near_duplicates, page_text,
+                          personal_data, quality_model, quality_rules, repeated_passages, token_counts)
 
 CONTEXT_TOKENS = 2048
 # Score from which a document counts as good.
@@ -95,3 +95,30 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page: (page_id, url, text, n_chars)."""
     texts = page_text.extract_texts(_table(spark, folder, "pages"), ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words or more that an earlier document has too.
+
+    (doc_id, start, end, n_words, first_id)
+    """
+    return repeated_passages.find_repeats(_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question: (doc_id, item_id, share)."""
+    return contamination.find_contaminated(_table(spark, folder, "documents"),
+                                           _table(spark, folder, "benchmark"))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat an earlier line, give or take one word.
+
+    (doc_id, line, first_id, first_line, edited)
+    """
+    return line_duplicates.find_duplicate_lines(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document: (doc_id, class_id)."""
+    return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))

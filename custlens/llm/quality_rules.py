@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from custlens.llm.hashes import window_hashes, word_bounds, word_hashes
 from custlens.llm.rows import map_texts
+from custlens.llm.sizes import without
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -107,9 +108,9 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
                          *[limit(name).alias(f"max_{name}") for name in SHARES])
 
 
-def judge(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def judge(df: DataFrame, ids: tuple[str, ...] = ("doc_id",), text_column: str = "text",
           language: str = "lang", source: str = "source") -> DataFrame:
-    """Metrics and verdict of every text: (id, metrics, base_failed, kept).
+    """Metrics and verdict of every text: (ids, metrics, base_failed, kept).
 
     A text fails at once if it has fewer than 20 words or if more than 30 % of
     them stand in repeated passages. The others are kept unless their share of
@@ -117,9 +118,9 @@ def judge(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     source. Repeated rows and null ids give a row each; a null text counts as
     empty and fails; null languages and sources are groups of their own.
     """
-    ids = df.select(F.col(id_column), F.col(language).alias("__l"), F.col(source).alias("__s"),
-                    F.col(text_column).alias("__t"))
-    measured = measure_texts(ids, [id_column, "__l", "__s"], "__t").withColumn(
+    texts = df.select(*ids, F.col(language).alias("__l"), F.col(source).alias("__s"),
+                      F.col(text_column).alias("__t"))
+    measured = measure_texts(texts, [*ids, "__l", "__s"], "__t").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     # The metrics feed both the thresholds and the verdict.
@@ -131,5 +132,13 @@ def judge(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return (measured
             .join(limits, F.col("__l").eqNullSafe(F.col("__language"))
                   & F.col("__s").eqNullSafe(F.col("__source")), "left")
-            .select(id_column, *METRICS, "base_failed",
+            .select(*ids, *METRICS, "base_failed",
                     (~F.col("base_failed") & within).alias("kept")))
+
+
+def keep_good(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows that the rules keep, with all their columns."""
+    versioned = df.withColumn("__version", F.xxhash64(text_column))
+    verdicts = judge(versioned, (id_column, "__version"), text_column)
+    rejected = verdicts.where("not kept").select(id_column, "__version").checkpoint()
+    return without(versioned, rejected, [id_column, "__version"]).drop("__version")
