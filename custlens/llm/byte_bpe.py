@@ -19,7 +19,7 @@ from custlens.llm.vocabulary import (BYTE_LEVEL_SPLIT, Splitter, byte_characters
                                      vocabulary_path)
 
 # Encoded runs kept in a worker; the store is emptied when it is full.
-REMEMBERED_RUNS = 700_000
+REMEMBERED_RUNS = 250_000
 # White space that the split pattern takes together although a space is in it.
 SPACE_INSIDE_RUN = regex.compile(r"\s\x20(?=\s|\Z)")
 

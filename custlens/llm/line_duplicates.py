@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from custlens.llm.sizes import broadcast_if_small
 
-NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 # Lines below this length must agree in every word: one word in seven or fewer
 # is most of what they say.
 MIN_WORDS_FOR_EDITS = 8
@@ -24,38 +23,49 @@ def _lines(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line with a word: its place, words and identity (hash and length)."""
     lines = df.select(F.col(id_column).alias("id"),
                       F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"))
-    words = F.filter(F.split(F.lower("text"), NOT_A_WORD), lambda w: w != "")
-    return (lines.select("id", "line", words.alias("words")).where(F.size("words") > 0)
+    # Splitting at a fixed character costs a fraction of splitting at a pattern.
+    spaced = F.translate(F.lower("text"), "\r\t", "  ")
+    return (lines.select("id", "line", F.array_remove(F.split(spaced, " "), "").alias("words"))
+            .where(F.size("words") > 0)
             .select(F.xxhash64("words").alias("hash"), F.size("words").alias("n"),
                     F.struct(F.col("id").isNull().alias("unnamed"), "id", "line").alias("place"),
                     "words"))
 
 
-def _half_keys() -> Column:
+def _half_keys() -> list[Column]:
     """Keys of a line's halves; lines within one edit share at least one.
 
     Halves are cut for the line's own length and for a partner one word shorter,
-    so that an added word does not move the cut. ``late`` tells which half is
-    left open to an edit: the later or the earlier one.
+    so that an added word does not move the cut. The first two keys leave the
+    later half open to an edit, the others the earlier half.
     """
-    def halves(length: Column) -> list[Column]:
-        half = F.floor(length / 2).cast("int")
-        rest = length - half
-        return [F.struct(F.xxhash64(length, F.slice("words", 1, half), F.lit(True)).alias("half"),
-                         F.lit(True).alias("late")),
-                F.struct(F.xxhash64(length, F.slice("words", F.col("n") - rest + 1, rest),
-                                    F.lit(False)).alias("half"), F.lit(False).alias("late"))]
+    own, less = F.col("n"), F.col("n") - 1
 
-    return F.array(*halves(F.col("n")), *halves(F.col("n") - 1))
+    def first(length: Column) -> Column:
+        return F.xxhash64(length, F.slice("words", 1, _half(length)), F.lit(True))
+
+    def last(length: Column) -> Column:
+        rest = length - _half(length)
+        return F.xxhash64(length, F.slice("words", F.col("n") - rest + 1, rest), F.lit(False))
+
+    return [first(own), first(less), last(own), last(less)]
+
+
+def _half(length: Column) -> Column:
+    return F.floor(length / 2).cast("int")
 
 
 def _promising(lines: DataFrame) -> DataFrame:
-    """Lines that share a half with a different line: (hash, n, late)."""
-    halves = lines.where(F.col("n") >= MIN_WORDS_FOR_EDITS - 1).select(
-        "hash", "n", F.inline(_half_keys()))
+    """Lines that share a half with a different line: (hash, n, late).
+
+    ``late`` tells which half is open to an edit: the later or the earlier one.
+    """
+    halves = lines.where("halves is not null").select(
+        "hash", "n", F.posexplode("halves").alias("which", "half"))
     shared = (halves.groupBy("half").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
-              .where("least != most").select("half"))
-    return halves.join(shared, "half").select("hash", "n", "late").distinct()
+              .where("least != most").select("half").checkpoint())
+    return (halves.join(broadcast_if_small(shared), "half")
+            .select("hash", "n", (F.col("which") < 2).alias("late")).distinct())
 
 
 def _xor(values: Column) -> Column:
@@ -106,15 +116,17 @@ def _within_one_edit(a: str, b: str) -> Column:
             .otherwise(False))
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
+def near_lines(lines: DataFrame, worded: DataFrame) -> DataFrame:
     """Lines with an earlier line within one edit: (hash, n, near).
 
+    ``lines`` hold the keys of their halves, ``worded`` the same lines' words.
+
     ``near`` is the place of the earliest such line. Within a group of equal
     keys a line is compared with the earliest only, which is within one edit
     whenever any line of the group is.
     """
     promising = _promising(lines).checkpoint()
-    chosen = (lines.join(broadcast_if_small(promising.select("hash", "n").distinct()), ["hash", "n"], "left_semi")
+    chosen = (worded.join(broadcast_if_small(promising.select("hash", "n").distinct()), ["hash", "n"], "left_semi")
               .groupBy("hash", "n").agg(F.min("place").alias("place"), F.first("words").alias("words"))
               .checkpoint())
     keys = _neighbourhood(chosen.join(promising, ["hash", "n"]))
@@ -139,17 +151,21 @@ def find_duplicate_lines(df: DataFrame, id_column: str = "doc_id",
 
     A line goes if an earlier line has the same words, or the same but for one
     changed, added or dropped word when it has eight words or more (``edited``).
-    Case, punctuation and spacing do not count. Lines rank by document id, then
+    Case and spacing do not count. Lines rank by document id, then
     by number from 0; null ids rank last. Lines without words always stay. Rows
     with the same id share their places, so none of them is the other's copy.
     Null and empty texts have no lines to remove; other columns are ignored.
     """
-    lines = _lines(df, id_column, text_column)
-    near = near_lines(lines)
-    first = lines.groupBy("hash", "n").agg(F.min("place").alias("first"))
-    known = first.join(near, ["hash", "n"], "left").select(
-        "hash", "n", F.coalesce(F.least("near", "first"), "first").alias("kept"),
-        F.col("near").isNotNull().alias("edited"))
+    worded = _lines(df, id_column, text_column)
+    # The texts are read once for these few numbers a line, and once more for
+    # the words of lines that may have a near-duplicate.
+    lines = worded.select("hash", "n", "place", F.when(
+        F.col("n") >= MIN_WORDS_FOR_EDITS - 1, F.array(*_half_keys())).alias("halves")).checkpoint()
+    near = near_lines(lines, worded)
+    first = lines.groupBy("hash", "n").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+    known = (first.join(near, ["hash", "n"], "left").where("copies > 1 or near is not null")
+             .select("hash", "n", F.coalesce(F.least("near", "first"), "first").alias("kept"),
+                     F.col("near").isNotNull().alias("edited")))
     return (lines.select("hash", "n", "place").join(known, ["hash", "n"])
             .where(F.col("place") > F.col("kept"))
             .select(F.col("place.id").alias(id_column), F.col("place.line").alias("line"),

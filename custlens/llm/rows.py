@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 # Texts handed to one call together hold about this many bytes, so a worker's
 # memory does not depend on how long the documents of a batch happen to be.
-BYTES_PER_CALL = 4_000_000
+BYTES_PER_CALL = 2_000_000
 
 
 def slices_by_size(texts: pa.Array, limit: int = BYTES_PER_CALL) -> Iterator[tuple[int, int]]:

@@ -18,7 +18,7 @@ from custlens.llm.rows import map_texts
 from custlens.llm.vocabulary import Splitter, byte_characters, vocabulary_path
 
 # Counts of runs kept in a worker; the store is emptied when it is full.
-REMEMBERED_RUNS = 800_000
+REMEMBERED_RUNS = 400_000
 # Characters at which Python splits words though they are not white space.
 SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
 NEVER = np.iinfo(np.int64).max
