@@ -20,16 +20,17 @@ MIN_WORDS_FOR_EDITS = 8
 
 
 def _lines(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every line with a word: its place, words and identity (hash and length)."""
+    """Every line that is not blank: (place, text)."""
     lines = df.select(F.col(id_column).alias("id"),
                       F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"))
+    return lines.where(F.trim("text", F.lit(" \t\r")) != "").select(
+        F.struct(F.col("id").isNull().alias("unnamed"), "id", "line").alias("place"), "text")
+
+
+def _words(text: str) -> Column:
     # Splitting at a fixed character costs a fraction of splitting at a pattern.
-    spaced = F.translate(F.lower("text"), "\r\t", "  ")
-    return (lines.select("id", "line", F.array_remove(F.split(spaced, " "), "").alias("words"))
-            .where(F.size("words") > 0)
-            .select(F.xxhash64("words").alias("hash"), F.size("words").alias("n"),
-                    F.struct(F.col("id").isNull().alias("unnamed"), "id", "line").alias("place"),
-                    "words"))
+    spaced = F.replace(F.replace(F.lower(text), F.lit("\r"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _half_keys() -> list[Column]:
@@ -116,19 +117,21 @@ def _within_one_edit(a: str, b: str) -> Column:
             .otherwise(False))
 
 
-def near_lines(lines: DataFrame, worded: DataFrame) -> DataFrame:
+def near_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Lines with an earlier line within one edit: (hash, n, near).
 
-    ``lines`` hold the keys of their halves, ``worded`` the same lines' words.
+    ``lines`` hold the keys of their halves, ``texts`` the same lines' text.
 
     ``near`` is the place of the earliest such line. Within a group of equal
     keys a line is compared with the earliest only, which is within one edit
     whenever any line of the group is.
     """
     promising = _promising(lines).checkpoint()
-    chosen = (worded.join(broadcast_if_small(promising.select("hash", "n").distinct()), ["hash", "n"], "left_semi")
-              .groupBy("hash", "n").agg(F.min("place").alias("place"), F.first("words").alias("words"))
-              .checkpoint())
+    places = (lines.join(broadcast_if_small(promising.select("hash", "n").distinct()), ["hash", "n"])
+              .groupBy("hash", "n").agg(F.min("place").alias("place")).checkpoint())
+    chosen = (texts.join(broadcast_if_small(places), "place").withColumn("words", _words("text"))
+              .where(F.xxhash64("words") == F.col("hash"))
+              .select("hash", "n", "place", "words").dropDuplicates(["hash", "n"]).checkpoint())
     keys = _neighbourhood(chosen.join(promising, ["hash", "n"]))
     earliest = keys.groupBy("key").agg(*[
         F.min(F.when(F.col("role") == role, F.col("place"))).alias(role)
@@ -156,12 +159,14 @@ def find_duplicate_lines(df: DataFrame, id_column: str = "doc_id",
     with the same id share their places, so none of them is the other's copy.
     Null and empty texts have no lines to remove; other columns are ignored.
     """
-    worded = _lines(df, id_column, text_column)
+    texts = _lines(df, id_column, text_column)
     # The texts are read once for these few numbers a line, and once more for
     # the words of lines that may have a near-duplicate.
-    lines = worded.select("hash", "n", "place", F.when(
-        F.col("n") >= MIN_WORDS_FOR_EDITS - 1, F.array(*_half_keys())).alias("halves")).checkpoint()
-    near = near_lines(lines, worded)
+    lines = (texts.select("place", F.explode(F.array(_words("text"))).alias("words"))
+             .select(F.xxhash64("words").alias("hash"), F.size("words").alias("n"), "place", "words")
+             .select("hash", "n", "place", F.when(F.col("n") >= MIN_WORDS_FOR_EDITS - 1,
+                                                  F.array(*_half_keys())).alias("halves")).checkpoint())
+    near = near_lines(lines, texts)
     first = lines.groupBy("hash", "n").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     known = (first.join(near, ["hash", "n"], "left").where("copies > 1 or near is not null")
              .select("hash", "n", F.coalesce(F.least("near", "first"), "first").alias("kept"),
