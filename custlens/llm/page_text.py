@@ -36,7 +36,7 @@ BLOCKS = set("""address article aside blockquote body caption dd details div dl
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag is often left out; they never contain a section.
 LOOSE = set("a b br dd dt em i li option p small span strong td th tr u".split())
-SECTIONS = set("head nav header footer aside form menu dialog button figure".split()) | LABELS
+SECTIONS = set("head nav header footer aside form menu dialog button".split()) | LABELS
 # Words in classes, ids and roles that tell what a section is for.
 CUES = """ad ads advert advertisement banner breadcrumb comment comments consent cookie footer header
     login menu nav navbar newsletter notice popup promo related share sidebar social sponsored
@@ -78,8 +78,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
                     _, outer, labelled = open_elements[-1]
                     # Whatever stands inside noise is noise too.
                     inherits = outer != "body" and outer not in LABELS or not section
+                    # A section inside an article is not the article's text.
                     open_elements.append((name, outer if inherits else section,
-                                          labelled or name in LABELS))
+                                          name in LABELS or labelled and not section))
             else:
                 for depth in range(len(open_elements) - 1, 0, -1):
                     if open_elements[depth][0] == name:
