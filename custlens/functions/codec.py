@@ -52,6 +52,19 @@ def _jtype(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, F.lit(path), "variant"))
 
 
+def parse_text(text: Column) -> Column:
+    """JSON text as a VARIANT, or null unless the whole text is one JSON value.
+
+    The parser alone stops after the first value and ignores what follows. As
+    an element of an array, anything behind the value breaks the array or
+    moves the end mark away from the second place.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    only = (F.try_variant_get(listed, "$[1]", "string") == "#end#") & (
+        F.variant_get(listed, F.lit("$[2]"), "variant").isNull())
+    return F.when(only, F.variant_get(listed, F.lit("$[0]"), "variant"))
+
+
 def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add decoded event columns for the binary JSON column ``value_col``.
 
@@ -60,7 +73,7 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     this order: null_value, malformed_json (not UTF-8 JSON, empty included),
     missing_type (not an object, or ``$type`` absent or not text),
     unknown_type, bad_shape (a field of the wrong JSON type, or a timestamp
-    that is not ISO-8601 instant text). Rejected rows carry no kind or
+    that is not an existing instant in ISO-8601 text). Rejected rows carry no kind or
     payload. Unknown fields are ignored and text is kept as written.
 
     The work is split into projections (parse once, find the kind, then read
@@ -71,7 +84,7 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     cols = [c for c in df.columns]
     v = F.col("_v")
     text = F.try_validate_utf8(F.col(value_col).cast("string"))
-    parsed = df.select(*cols, F.try_parse_json(text).alias("_v"),
+    parsed = df.select(*cols, parse_text(text).alias("_v"),
                        text.rlike(r"^\s*\{").alias("_is_object"))
     tagged = parsed.select(
         *cols, "_v", "_is_object",
@@ -108,7 +121,8 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     t_ts = F.col("_t_ts")
     ts_ok = t_ts.isNull() | (t_ts == "VOID") | (
-        (t_ts == "STRING") & F.coalesce(F.col("_ts_text").rlike(ISO_INSTANT), F.lit(False)))
+        (t_ts == "STRING") & F.coalesce(F.col("_ts_text").rlike(ISO_INSTANT), F.lit(False))
+        & F.try_to_timestamp(F.col("_ts_text")).isNotNull())
     by_kind = F.lit(True)
     for k, payloads in KIND_PAYLOADS.items():
         ok = F.lit(True)

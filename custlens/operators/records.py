@@ -37,6 +37,13 @@ def decode(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return codec.decode_columns(base, "value").drop("value")
 
 
+def located(log: DataFrame) -> DataFrame:
+    """One row per distinct record with its place, time and key; no value is read."""
+    records = distinct_records(log.select("key", *RECORD_ID, "timestamp"))
+    return records.select(*RECORD_ID, F.col("timestamp").alias("record_ts"),
+                          utf8_text("key").alias("key_text"))
+
+
 def decode_log_table(log: DataFrame) -> DataFrame:
     """The decode result in its published column order (no raw key)."""
     return decode(log).select(*RECORD_ID, "record_ts", "key_text", *EVENT_COLUMNS,
@@ -61,6 +68,13 @@ def with_stream_ts(decoded: DataFrame) -> DataFrame:
                                 "stream_ts")
 
 
+def accepted_events(decoded: DataFrame, topics=UPDATE_TOPICS) -> DataFrame:
+    """Accepted events of the update topics, in no order."""
+    return select_topics(decoded, topics).where(is_accepted()).select(
+        F.col("key_text").alias("customer_key"), *RECORD_ID,
+        F.date_trunc("millisecond", "record_ts").alias("ts"), *EVENT_COLUMNS)
+
+
 def merge_updates(decoded: DataFrame, topics=UPDATE_TOPICS) -> DataFrame:
     """Accepted events of the update topics, numbered per key in arrival order.
 

@@ -36,9 +36,25 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def decoded(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records decoded, written once to the shared checkpoint folder."""
-    return materialize(spark, records.decode(log(spark, folder)))
+def decoded(spark: SparkSession, folder: str, keep: bool = True) -> DataFrame:
+    """Distinct records decoded.
+
+    ``keep`` writes them once to the shared checkpoint folder, for plans that
+    read them in several branches. Without it Catalyst prunes columns and
+    filters topics at the scan.
+    """
+    found = records.decode(log(spark, folder))
+    return materialize(spark, found) if keep else found
+
+
+def located(spark: SparkSession, folder: str) -> DataFrame:
+    """Places, times and keys of distinct records, for reports that need no event."""
+    return records.located(log(spark, folder))
+
+
+def accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events for reports that need no arrival order."""
+    return records.accepted_events(decoded(spark, folder, keep=False))
 
 
 def merged(spark: SparkSession, folder: str, keep: bool = False) -> DataFrame:

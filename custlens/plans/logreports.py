@@ -40,8 +40,9 @@ def messages_since_report(spark: SparkSession, folder: str, since: str = SINCE_T
 def topic_inventory(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Configured topics with settings and log usage, also written as CSV."""
     out_dir = out_dir or run_folder(spark, "topic-inventory")
-    listing = logstats.topic_inventory(common.table(spark, folder, "topic_catalog"),
-                                       common.log(spark, folder))
+    # One row per topic, written once for both outputs.
+    listing = common.materialize(spark, logstats.topic_inventory(
+        common.table(spark, folder, "topic_catalog"), common.log(spark, folder)))
     sinks.write_table(listing.coalesce(1), f"{out_dir}/topics", fmt="csv")
     return listing
 
@@ -53,12 +54,12 @@ def partition_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys per topic partition, estimated with HyperLogLog++ for large logs."""
-    return logstats.approx_distinct_keys(common.decoded(spark, folder))
+    return logstats.approx_distinct_keys(common.located(spark, folder))
 
 
 def approx_lateness_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p95 and p99 record lateness per topic partition."""
-    return logstats.approx_lateness_quantiles(common.decoded(spark, folder))
+    return logstats.approx_lateness_quantiles(common.located(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,19 +74,19 @@ def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The keys with the most records, which decide skew in every keyed job."""
-    return logstats.hot_keys(common.decoded(spark, folder), k)
+    return logstats.hot_keys(common.located(spark, folder), k)
 
 
 def updates_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted updates and distinct customers per record-time hour and event kind."""
-    return logstats.updates_per_hour(common.merged(spark, folder))
+    return logstats.updates_per_hour(common.accepted(spark, folder))
 
 
 def throughput_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-hour record volume per topic, from the log's hourly history."""
-    return forecast.next_hour_forecast(forecast.hourly_volume(common.decoded(spark, folder)))
+    return forecast.next_hour_forecast(forecast.hourly_volume(common.located(spark, folder)))
 
 
 def key_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys spelled more than one way (case, padding)."""
-    return logstats.key_spelling_variants(common.decoded(spark, folder))
+    return logstats.key_spelling_variants(common.located(spark, folder))

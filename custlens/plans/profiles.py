@@ -129,7 +129,7 @@ def history_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, accepted events of each kind and the first and last record time."""
-    return logstats.customer_activity(common.merged(spark, folder))
+    return logstats.customer_activity(common.accepted(spark, folder))
 
 
 def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:

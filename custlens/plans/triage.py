@@ -10,11 +10,10 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custlens.operators import records
 from custlens.plans import common
-from custlens.session import ensure_checkpoint_dir, run_folder
+from custlens.session import run_folder
 from custlens.sources import sinks
 from custlens.sources.log import RECORD_ID
 
@@ -28,22 +27,21 @@ class DropRateExceeded(RuntimeError):
         self.topic, self.partition, self.offset, self.reason = topic, partition, offset, reason
 
 
-class FatalDecodeError(RuntimeError):
-    """A decode failure caused by a system fault, which fails at any threshold."""
-
-
-# Causes that are faults of the system around the job, not of a record.
-FATAL_REASONS = ("unknown_host", "schema_service_unavailable")
-
-
 def decode_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record decoded into a typed event or a rejection reason."""
     return records.decode_log_table(common.log(spark, folder))
 
 
-def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Location and cause of each undecodable record."""
-    return records.dead_letters(common.decoded(spark, folder))
+def dead_letters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Location and cause of each undecodable record, never its key or value.
+
+    They are written as a new version of the table ``<out_dir>/dead_letters``,
+    which is what the job returns.
+    """
+    path = f"{out_dir or run_folder(spark, 'dead-letters')}/dead_letters"
+    letters = records.dead_letters(common.decoded(spark, folder, keep=False))
+    sinks.write_version(letters, path, int(time.time() * 1000))
+    return sinks.read_latest(spark, path, RECORD_ID)
 
 
 def merged_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +56,7 @@ def topic_scan(spark: SparkSession, folder: str, topic: str = "phone-updates") -
 
 def update_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable updates of all three topics as a console viewer shows them."""
-    return records.update_feed(common.decoded(spark, folder))
+    return records.update_feed(common.decoded(spark, folder, keep=False))
 
 
 def error_rate_guard(spark: SparkSession, folder: str, window_s: int = 30,
@@ -69,7 +67,7 @@ def error_rate_guard(spark: SparkSession, folder: str, window_s: int = 30,
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events as tagged JSON keyed by customer, ready for replay."""
-    return records.encode_events(common.merged(spark, folder))
+    return records.encode_events(common.accepted(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +77,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_breach(guard: DataFrame):
     """The first over-threshold drop in guard order, or None (a top-1 sort)."""
-    rows = (guard.where("over_threshold").orderBy("clock", "topic", "offset")
+    rows = (guard.where("over_threshold").orderBy("clock", "topic", "offset", "task_partition")
             .limit(1).collect())
     return rows[0] if rows else None
 
@@ -91,15 +89,10 @@ def quarantine(spark: SparkSession, decoded: DataFrame, out_dir: str,
     Dead letters and drop counts are written as a new version of their
     tables under ``out_dir``; read them with ``sinks.read_latest``.
 
-    Raises ``FatalDecodeError`` on a system-fault cause and
-    ``DropRateExceeded`` at the first over-threshold drop.
+    ``decoded`` is read several times, so callers write it once before.
+
+    Raises ``DropRateExceeded`` at the first over-threshold drop.
     """
-    ensure_checkpoint_dir(spark)
-    decoded = decoded.checkpoint()
-    fatal = decoded.where(F.col("reason").isin(list(FATAL_REASONS))).limit(1).collect()
-    if fatal:
-        r = fatal[0]
-        raise FatalDecodeError(f"{r['reason']} at {r['topic']}-{r['partition']}@{r['offset']}")
     run = int(time.time() * 1000)
     sinks.write_version(records.dead_letters(decoded), f"{out_dir}/dead_letters", run)
     # Null-key drops, rejections and accepted records per topic.

@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 # text, adaptive execution for runtime re-planning and skew splitting.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # JSON objects may repeat a field; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

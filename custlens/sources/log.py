@@ -52,6 +52,3 @@ def utf8_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.try_validate_utf8(c.cast("string"))
 
-
-def with_key_text(records: DataFrame) -> DataFrame:
-    return records.withColumn("key_text", utf8_text("key"))

@@ -5,7 +5,9 @@ version partitions (``_version=<n>``). A job writes its own version: a run
 takes a new one, a stream batch its batch id. Writing a version replaces
 only that version's partition (dynamic partition overwrite), which holds
 only what an earlier attempt of the same batch wrote, so a retried batch is
-idempotent and nothing else in the table is touched. Reading takes, per
+idempotent and nothing else in the table is touched. An empty version leaves no
+files, so the columns are also kept in an empty table beside the folder, and a
+table without any rows can still be read. Reading takes, per
 key, the row of the highest version; ``compact`` rewrites the table as a
 single version into a new folder when many have piled up.
 """
@@ -20,19 +22,36 @@ from pyspark.sql import functions as F
 VERSION = "_version"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def _columns_path(path: str) -> str:
+    return f"{path}-columns"
+
+
 def write_version(df: DataFrame, path: str, version: int, partitions: int | None = None) -> None:
     """Write ``df`` as version ``version`` of the table at ``path``."""
     out = df.withColumn(VERSION, F.lit(version).cast("bigint"))
     if partitions:
         out = out.repartition(partitions)
+    if not exists(df.sparkSession, _columns_path(path)):
+        empty = df.sparkSession.createDataFrame([], out.schema)
+        empty.write.mode("ignore").parquet(_columns_path(path))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(VERSION).parquet(path))
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(spark.read.parquet(_columns_path(path)).schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
                 up_to_version: int | None = None) -> DataFrame:
     """Latest row per key across the versions of the table at ``path``."""
-    df = spark.read.parquet(path)
+    df = _read(spark, path)
     if up_to_version is not None:
         df = df.where(F.col(VERSION) <= up_to_version)
     value_cols = [c for c in df.columns if c not in (*key_cols, VERSION)]
@@ -43,7 +62,7 @@ def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
 
 def read_all(spark: SparkSession, path: str, before_version: int | None = None) -> DataFrame:
     """Every row of every version, optionally only versions before one."""
-    df = spark.read.parquet(path)
+    df = _read(spark, path)
     if before_version is not None:
         df = df.where(F.col(VERSION) < before_version)
     return df

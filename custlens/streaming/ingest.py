@@ -12,7 +12,6 @@ the same earlier versions and overwrites only itself.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +27,10 @@ class IngestBatch:
         self.work, self.catalog, self.log_ends = work, catalog, log_ends
 
     def _ends(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            handed = sinks.read_all(spark, f"{self.work}/next_offsets", before_version=batch_id)
-        except AnalysisException:
+        path = f"{self.work}/next_offsets"
+        if not sinks.exists(spark, path):
             return self.log_ends
+        handed = sinks.read_all(spark, path, before_version=batch_id)
         nxt = handed.select(*TP, F.col("end_offset"))
         return (self.log_ends.unionByName(nxt).groupBy(*TP)
                 .agg(F.max("end_offset").alias("end_offset")))

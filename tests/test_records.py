@@ -142,3 +142,33 @@ def test_triage_job_writes_tables_and_stops_on_breach(spark, workdir):
               for r in sinks.read_latest(spark, f"{workdir}/drop_counts",
                                          ["topic", "stage", "reason"]).collect()}
     assert counts == {("accepted", None): 1, ("rejected", "malformed_json"): 5}
+
+
+def test_json_must_be_one_whole_value_with_an_existing_instant(spark):
+    # Values made up for the test.
+    good = '"$type":"NameUpdated","customerId":"c"'
+    values = {
+        "{%s}" % good: None,
+        "{%s} trailing" % good: "malformed_json",
+        "{%s},1" % good: "malformed_json",
+        '{%s},"#end#"' % good: "malformed_json",
+        '{%s,"x":1,"x":2}' % good: None,
+        '{%s,"timestamp":"2026-02-28T00:00:00Z"}' % good: None,
+        '{%s,"timestamp":"2026-02-30T00:00:00Z"}' % good: "bad_shape",
+        '{%s,"timestamp":"2026-13-01T00:00:00Z"}' % good: "bad_shape",
+        "null": "missing_type", "": "malformed_json", " ": "malformed_json", "7": "missing_type",
+    }
+    rows = [("k", v.encode(), "name-updates", 0, i, at(12)) for i, v in enumerate(values)]
+    found = {r["offset"]: r["reason"] for r in records.decode(log_df(spark, rows)).collect()}
+    assert found == dict(enumerate(values.values()))
+
+
+def test_request_bodies_are_parsed_like_log_values(spark):
+    from custlens.operators import ingest
+
+    bodies = ['{"customerId":"c","name":null}', '{"customerId":"c"} x', '{"a":1,"a":2}', "[]"]
+    requests = spark.createDataFrame(
+        [(i, at(12), "/name", "application/json", b) for i, b in enumerate(bodies)],
+        "request_id bigint, received_at timestamp, route string, content_type string, body string")
+    found = {r["request_id"]: r["reason"] for r in ingest.route_requests(requests).collect()}
+    assert found == {0: None, 1: "bad_body", 2: None, 3: "bad_body"}

@@ -147,8 +147,59 @@ def test_shared_phone_stream_resumes_without_repeats(spark, small, workdir):
     _same(again, first)
 
 
-def test_console_view_runs(spark, small, workdir):
+def test_console_view_prints_every_update(spark, small, workdir, capsys):
     from custlens.streaming.triage import run_console_updates
 
-    run_console_updates(spark, streams.table_files(small, "update_log"), workdir, rows_per_batch=3)
-    assert os.listdir(os.path.join(workdir, "checkpoints", "console", "commits"))
+    run_console_updates(spark, streams.table_files(small, "update_log"), workdir)
+    printed = [line for line in capsys.readouterr().out.splitlines() if "-updates\t" in line]
+    assert len(printed) == triage.update_feed(spark, small).count() > 20
+
+
+def _log_of(spark, rows, files=1):
+    """A log folder whose files hold the rows in order, one stream batch each."""
+    from builders import log_df
+
+    root = tempfile.mkdtemp(prefix="run-")
+    size = -(-len(rows) // files)
+    for low in range(0, len(rows), size):
+        log_df(spark, rows[low:low + size]).coalesce(1).write.mode("append").parquet(
+            os.path.join(root, "update_log.parquet"))
+        time.sleep(0.05)
+    return root
+
+
+def test_guard_counts_drops_of_a_lagging_partition_across_batches(spark, workdir):
+    import pytest
+    from builders import at
+    from pyspark.errors import StreamingQueryException
+
+    # Partition 3 is an hour ahead of partition 2, which has a bad record a second.
+    rows = [row for i in range(7) for row in (
+        ("a", b"{bad", "name-updates", 2, i, at(12, 0, i)),
+        ("b", b"[]", "email-updates", 3, i, at(13, i, 0)))]
+    root = _log_of(spark, rows, files=7)
+    breach = triage.first_breach(triage.error_rate_guard(spark, root))
+    assert (breach["task_partition"], breach["offset"]) == (2, 4)
+    with pytest.raises(StreamingQueryException) as err:
+        streams.dead_letter_stream(spark, root, work=workdir, max_files_per_trigger=1)
+    assert "name-updates-2@4" in str(err.value)
+
+
+GOOD = b'{"$type":"NameUpdated","customerId":"c1","name":{"firstName":"A","lastName":"B"}}'
+
+
+def test_clean_log_has_no_dead_letters_and_no_shared_phones(spark, workdir):
+    from builders import at
+
+    root = _log_of(spark, [("c1", GOOD, "name-updates", 0, 0, at(12))])
+    assert streams.dead_letter_stream(spark, root, work=workdir).count() == 0
+    assert triage.dead_letters(spark, root).count() == 0
+    assert shared.shared_phone_detection(spark, root).count() == 0
+    assert streams.shared_phone_stream(spark, root, work=tempfile.mkdtemp(prefix="run-")).count() == 0
+
+
+def test_log_without_accepted_events(spark, workdir):
+    from builders import at
+
+    root = _log_of(spark, [("c1", b"[]", "name-updates", 0, 0, at(12))])
+    assert streams.customer_profile_stream(spark, root, work=workdir).count() == 0
