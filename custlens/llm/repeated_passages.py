@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found by hashing normalised units.
 
-A unit begins at a line, at a sentence, or at a capitalised word, and runs on to
-the end of such a piece until it has at least eight words. Passages are often
-pasted into the middle of a line, so whole lines alone would miss them. Equal
+A unit begins at a line, at a sentence or clause, or at a capitalised word, and
+runs on to the end of such a piece until it has at least eight words. Passages are
+often pasted into the middle of a line, so whole lines alone would miss them. Equal
 units are grouped over the whole corpus; the earliest occurrence stays and the
 others are removed, with their offsets in the original text.
 """
@@ -23,7 +23,7 @@ UNIT_WORDS = 8
 # A passage of 50 words can lose an unfinished piece at either end.
 MIN_PASSAGE_WORDS = 40
 
-_ENDS_PIECE = np.isin(np.arange(256), list(b".!?\n"))
+_ENDS_PIECE = np.isin(np.arange(256), list(b".!?,;:\n"))
 
 
 def text_units(text: str) -> list[dict]:
