@@ -134,3 +134,14 @@ def trailing_window(df: DataFrame, group_cols: Sequence[str], ts_ms_col: str,
     order_spec = Window.partitionBy(*group_cols, "_chunk").orderBy(ts_ms_col)
     range_spec = order_spec.rangeBetween(-window_ms, 0)
     return compute(both, order_spec, range_spec).where("_own").drop("_chunk", "_own")
+
+
+def rank_all(df: DataFrame, order_cols: Sequence[Column | str], rank_col: str) -> DataFrame:
+    """Number all rows 1, 2, ... in order, without gathering them in one task.
+
+    Rows are split into ranges of the order, which then serve as blocks. The
+    ranges are sampled, so they are written once before they are numbered.
+    """
+    ranged = (df.repartitionByRange(*order_cols)
+              .select("*", F.spark_partition_id().alias("_range"), F.lit(0).alias("_all")).checkpoint())
+    return sequence(ranged, ["_all"], order_cols, F.col("_range"), rank_col).drop("_all", "_range")

@@ -144,3 +144,61 @@ def merge_snapshot(stored: DataFrame, merged: DataFrame, hist: DataFrame) -> Dat
         F.coalesce(F.col("s.customerId"), F.col("n.customerId")).alias("customerId"),
         F.when(new_names > 0, F.col("n.name")).otherwise(F.col("s.name")).alias("name"),
         *[combine(a).alias(a) for a in ELEMENT_OF_ATTRIBUTE])
+
+
+def latest_contacts(profiles: DataFrame) -> DataFrame:
+    """The last email address and phone number of each contact type per customer.
+
+    Types are compared as written, and null is a type of its own. Versions
+    without an element belong to no type.
+    """
+    def entries(attribute: str, channel: str, value: str) -> F.Column:
+        return F.transform(attribute, lambda x, place: F.struct(
+            F.lit(channel).alias("channel"), x["element"]["type"].alias("type"),
+            x["element"][value].alias("value"), x["start"].alias("since"), place.alias("place"),
+            x["element"].isNotNull().alias("given")))
+
+    rows = profiles.select("customer_key", F.inline(F.concat(
+        entries("emails", "email", "email"), entries("phones", "phone", "phoneNumber")))).where("given")
+    return (rows.groupBy("customer_key", "channel", "type")
+            .agg(F.max_by(F.struct("value", "since"), "place").alias("last"))
+            .select("customer_key", "channel", "type", "last.value", "last.since"))
+
+
+def email_links(profiles: DataFrame) -> DataFrame:
+    """Distinct (address, customer_key) of every email version.
+
+    Addresses are compared without outer spaces and regardless of ASCII case. A
+    key without a usable address keeps one row with the address ''.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    address = F.translate(F.trim(F.col("email")), upper, upper.lower())
+    return (profiles.select("customer_key", F.explode_outer("emails.element.email").alias("email"))
+            .select(F.when(F.col("email").contains("@"), address).otherwise("").alias("address"),
+                    "customer_key").distinct())
+
+
+def unify(profiles: DataFrame, persons: DataFrame) -> DataFrame:
+    """One profile per person from the profiles of all the person's keys.
+
+    ``persons`` holds (customer_key, person_id). Versions are ordered by start,
+    then key, then place in the key's own history, and each ends at the next.
+    """
+    def placed(attribute: str) -> F.Column:
+        return F.transform(attribute, lambda x, place: F.struct(
+            x["start"].alias("start"), F.col("customer_key").alias("key"), place.alias("place"),
+            x["element"].alias("element")))
+
+    gathered = profiles.join(persons, "customer_key").groupBy("person_id").agg(
+        F.array_sort(F.collect_list("customer_key")).alias("customer_keys"),
+        *[F.array_sort(F.flatten(F.collect_list(placed(a)))).alias(a) for a in ELEMENT_OF_ATTRIBUTE])
+
+    def chained(attribute: str) -> F.Column:
+        return F.transform(attribute, lambda x, i: F.struct(
+            x["start"].alias("start"), F.get(F.col(attribute), i + 1)["start"].alias("end"),
+            x["element"].alias("element")))
+
+    return gathered.select(
+        "person_id", "customer_keys",
+        F.get("names", F.size("names") - 1)["element"].alias("name"),
+        *[chained(a).alias(a) for a in ELEMENT_OF_ATTRIBUTE])

@@ -201,3 +201,38 @@ def topic_scan(log: DataFrame, topic: str = "phone-updates") -> DataFrame:
     return distinct_records(one.withColumn("topic", F.lit(topic))).select(
         "partition", "offset", "timestamp",
         utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))
+
+
+def first_stops(decoded: DataFrame, places: DataFrame) -> DataFrame:
+    """The first record of each partition that stops a strict job.
+
+    Undecodable records do, and accepted phone events with a phone but no number.
+    ``places`` holds topic, partition and offset of all distinct records; those
+    before the stopping one are counted.
+    """
+    no_number = (is_accepted() & (F.col("kind") == "phone") & F.col("phone").isNotNull()
+                 & F.col("phone.phoneNumber").isNull())
+    stops = (decoded.withColumn("reason", F.coalesce("reason", F.when(no_number, "null_phone_number")))
+             .where(F.col("reason").isNotNull()).groupBy("topic", "partition")
+             .agg(F.min("offset").alias("first"), F.min_by("reason", "offset").alias("reason")))
+    return (places.select(*RECORD_ID).join(stops, ["topic", "partition"])
+            .groupBy("topic", "partition", F.col("first").alias("offset"), "reason")
+            .agg(F.count_if(F.col("offset") < F.col("first")).alias("records_before")))
+
+
+def repartition_records(records: DataFrame, partitions: int) -> DataFrame:
+    """Distinct log records moved to ``partitions`` partitions per topic.
+
+    The key alone picks the partition; records without a key follow their old
+    partition. New offsets count from 0 and keep the order of the old ones
+    within an old partition. Adds source_partition and source_offset.
+    """
+    target = F.when(F.col("key").isNull(), F.pmod("partition", F.lit(partitions))).otherwise(
+        F.pmod(F.xxhash64("key"), F.lit(partitions)))
+    moved = (records.withColumn("_target", target.cast("int"))
+             .withColumnsRenamed({"partition": "source_partition", "offset": "source_offset",
+                                  "_target": "partition"}))
+    block = F.struct("source_partition", ordering.offset_block("source_offset"))
+    numbered = ordering.sequence(moved, ["topic", "partition"], ["source_partition", "source_offset"],
+                                 block, "offset")
+    return numbered.withColumn("offset", F.col("offset") - 1)

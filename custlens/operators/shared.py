@@ -141,3 +141,20 @@ def identity_clusters(pairs: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"))
+
+
+def cluster_links(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Phones that link the members of a cluster, largest clusters first.
+
+    One row per phone with two or more holders. All of them are in one cluster,
+    so the smallest holder id finds it.
+    """
+    linking = (pairs.where(F.col("phone") != "").groupBy("phone")
+               .agg(F.count_distinct("customer_id").alias("customers"),
+                    F.min("customer_id").alias("customer_id"))
+               .where(F.col("customers") > 1))
+    links = linking.join(clusters, "customer_id").drop("customer_id").checkpoint()
+    ranked = ordering.rank_all(links.select("cluster_id", "cluster_size").distinct(),
+                               [F.col("cluster_size").desc(), F.col("cluster_id")], "rank")
+    return links.join(ranked.select("cluster_id", "rank"), "cluster_id").select(
+        "rank", "cluster_id", "cluster_size", "phone", "customers")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions import codec
-from custlens.operators import history, logstats, ordering, profiles
+from custlens.operators import history, logstats, ordering, profiles, shared
 from custlens.plans import common, triage
 from custlens.session import run_folder
 from custlens.sources import sinks
@@ -48,16 +48,21 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_profile_build(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           window_s: int = 30, threshold: float = 0.1) -> DataFrame:
+                           window_s: int = 30, threshold: float = 0.1,
+                           strict: bool = False) -> DataFrame:
     """The batch profile job: triage, fold, and upsert the profile table.
 
+    With ``strict`` any bad record fails the job before it writes anything.
+
     Dead letters go to ``<out_dir>/dead_letters``; the profile table at
     ``<out_dir>/profiles`` takes this run as a new version, so the latest row
     per key is the profile and a rerun on the same log changes nothing.
     """
     out_dir = out_dir or run_folder(spark, "profile-build")
-    merged = triage.quarantine(spark, common.decoded(spark, folder), out_dir,
-                               window_s, threshold)
+    decoded = common.decoded(spark, folder)
+    if strict:
+        triage.require_clean(decoded)
+    merged = triage.quarantine(spark, decoded, out_dir, window_s, threshold)
     merged = common.materialize(spark, merged)
     hist = history.versions(merged)
     built = profiles.customer_profiles(merged, hist)
@@ -167,3 +172,30 @@ def contact_quality(spark: SparkSession, folder: str) -> DataFrame:
     non-ASCII digits, combining marks), to size normalisation work."""
     _, hist = common.versions(spark, folder)
     return history.contact_quality(hist)
+
+
+def compacted_profiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the log into the stored profiles, then keep one version per customer.
+
+    The compacted table is ``<out_dir>/profiles-compacted``; later loads go there
+    as versions above 1.
+    """
+    out_dir = out_dir or run_folder(spark, "profile-compaction")
+    profile_snapshot_merge(spark, folder, out_dir)
+    return sinks.compact(spark, f"{out_dir}/profiles", ["customer_key"],
+                         f"{out_dir}/profiles-compacted", version=1)
+
+
+def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest email address and phone number per contact type."""
+    return profiles.latest_contacts(merged_with_snapshot(spark, folder))
+
+
+def unified_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per person, whose customer keys share email addresses."""
+    known = common.materialize(spark, merged_with_snapshot(spark, folder))
+    links = profiles.email_links(known).withColumnsRenamed(
+        {"address": "phone", "customer_key": "customer_id"})
+    persons = shared.identity_clusters(links).select(
+        F.col("customer_id").alias("customer_key"), F.col("cluster_id").alias("person_id"))
+    return profiles.unify(known, persons)

@@ -103,3 +103,9 @@ def shared_emails(spark: SparkSession, folder: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customers linked directly or transitively by shared phone numbers."""
     return shared.identity_clusters(_phone_pairs(spark, folder))
+
+
+def cluster_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer clusters, largest first, with the phones that link their members."""
+    pairs = _phone_pairs(spark, folder)
+    return shared.cluster_links(pairs, shared.identity_clusters(pairs))

@@ -15,7 +15,7 @@ from custlens.operators import records
 from custlens.plans import common
 from custlens.session import run_folder
 from custlens.sources import sinks
-from custlens.sources.log import RECORD_ID
+from custlens.sources.log import RECORD_ID, distinct_records
 
 
 class DropRateExceeded(RuntimeError):
@@ -27,6 +27,15 @@ class DropRateExceeded(RuntimeError):
         self.topic, self.partition, self.offset, self.reason = topic, partition, offset, reason
 
 
+class StrictModeStop(RuntimeError):
+    """Raised in strict mode; names the first bad record of each partition."""
+
+    def __init__(self, stops: list):
+        super().__init__("; ".join(
+            f"{s['topic']}-{s['partition']}@{s['offset']} ({s['reason']})" for s in stops))
+        self.stops = stops
+
+
 def decode_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record decoded into a typed event or a rejection reason."""
     return records.decode_log_table(common.log(spark, folder))
@@ -112,3 +121,30 @@ def decode_and_quarantine(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "triage")
     merged = quarantine(spark, common.decoded(spark, folder), out_dir, window_s, threshold)
     return merged.drop("stream_ts")
+
+
+def strict_profile_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The first record of each partition that would stop a strict profile job."""
+    decoded = common.decoded(spark, folder)
+    return records.first_stops(decoded, decoded)
+
+
+def require_clean(decoded: DataFrame) -> None:
+    """Raise ``StrictModeStop`` if any record is bad (one row per partition is read)."""
+    stops = records.first_stops(decoded, decoded).orderBy("topic", "partition").collect()
+    if stops:
+        raise StrictModeStop(stops)
+
+
+def repartition_topics(spark: SparkSession, folder: str, partitions: int = 8,
+                       out_dir: str | None = None) -> DataFrame:
+    """Move the log to more partitions per topic, and tell where each record went.
+
+    The moved records are written in the log schema to ``<out_dir>/update_log``.
+    """
+    log = common.log(spark, folder)
+    path = f"{out_dir or run_folder(spark, 'repartition')}/update_log"
+    moved = records.repartition_records(common.materialize(spark, distinct_records(log)), partitions)
+    sinks.write_table(moved.select(*log.columns), path)
+    return moved.select("topic", "source_partition", "source_offset", "partition", "offset",
+                        "key", "timestamp")
