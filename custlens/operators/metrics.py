@@ -289,3 +289,31 @@ def anomaly_flags(observed: DataFrame, window_ms: int = HOUR_MS, z: float = 3.0,
     out = ordering.trailing_window(obs, SERIES, "ts_ms", window_ms, compute)
     return out.select("metric", "labels", "ts", "value", "baseline_mean", "baseline_std",
                       F.col("baseline_samples").cast("bigint"), "zscore", "anomaly")
+
+
+def service_health(s: DataFrame, rates: dict[str, str], gauges: dict[str, tuple],
+                   memory: str, window_ms: int = HOUR_MS) -> DataFrame:
+    """Several measures of each job side by side per hour.
+
+    ``rates`` maps a column to the counter whose rates it sums, ``gauges`` to a
+    gauge and the condition on the values that it averages. ``heap_bytes`` sums
+    the heap readings of ``memory``. A measure without values is null.
+    """
+    def measure(column: str, hourly: DataFrame, value: str = "value") -> DataFrame:
+        return hourly.select("hour", L.get(F.col("lm"), "job").alias("job"),
+                             F.lit(column).alias("measure"), F.col(value).alias("value"))
+
+    heap = step_values(s, memory).where(L.get(F.col("lm"), "area") == "heap")
+    rows = measure("heap_bytes", heap)
+    for column, metric in rates.items():
+        rows = rows.unionByName(measure(
+            column, hourly_last_rate(counter_rate(s, metric, window_ms)), "rate"))
+    for column, (metric, counts) in gauges.items():
+        rows = rows.unionByName(measure(column, step_values(s, metric).where(counts(F.col("value")))))
+
+    def of(column: str) -> F.Column:
+        return F.when(F.col("measure") == column, F.col("value"))
+
+    return rows.where(F.col("value").isNotNull()).groupBy("hour", "job").agg(
+        *[F.sum(of(c)).alias(c) for c in rates], *[F.avg(of(c)).alias(c) for c in gauges],
+        F.sum(of("heap_bytes")).alias("heap_bytes"))

@@ -25,21 +25,24 @@ def metric_select(spark: SparkSession, folder: str) -> DataFrame:
                     value_pred=lambda v: v > 0)
 
 
-def metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def metric_rollup(spark: SparkSession, folder: str,
+                  metric: str = "streams_task_process_total") -> DataFrame:
     """Hourly sum, mean, min and max of processed-record counters per job."""
-    steps = M.step_values(_samples(spark, folder), "streams_task_process_total")
+    steps = M.step_values(_samples(spark, folder), metric)
     return M.rollup(steps, "job").select("hour", "job", "total", "mean", "low", "high", "series")
 
 
-def metric_rollup_without(spark: SparkSession, folder: str) -> DataFrame:
+def metric_rollup_without(spark: SparkSession, folder: str,
+                          metric: str = "streams_node_e2e_latency_avg") -> DataFrame:
     """Node end-to-end latency in seconds, averaged over processors and threads."""
-    steps = M.step_values(_samples(spark, folder), "streams_node_e2e_latency_avg")
+    steps = M.step_values(_samples(spark, folder), metric)
     return M.rollup_without(steps, ["processor_node_id", "thread_id"], scale=1000.0)
 
 
-def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
+def counter_rate(spark: SparkSession, folder: str,
+                 metric: str = "streams_task_process_total") -> DataFrame:
     """Per-second rate of processed records per series over the last hour."""
-    rates = M.counter_rate(_samples(spark, folder), "streams_task_process_total")
+    rates = M.counter_rate(_samples(spark, folder), metric)
     return rates.select("labels", "ts", "rate")
 
 
@@ -76,10 +79,11 @@ def series_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.series_summary(_samples(spark, folder))
 
 
-def series_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def series_ranking(spark: SparkSession, folder: str,
+                   metric: str = "streams_state_metric") -> DataFrame:
     """State-store metrics at the snapshot instant, summed over instances and
     tasks, highest first."""
-    s = _samples(spark, folder).where(F.col("metric") == "streams_state_metric")
+    s = _samples(spark, folder).where(F.col("metric") == metric)
     snap = M.snapshot(s, SNAPSHOT_AT, LOOKBACK_MS)
     return M.series_ranking(snap, ["task_id", "thread_id", "instance"])
 
@@ -109,9 +113,10 @@ def dropped_records_by_app(spark: SparkSession, folder: str) -> DataFrame:
     return with_app.groupBy("hour", "application_id").agg(F.sum("rate").alias("drop_rate"))
 
 
-def e2e_latency_by_subtopology(spark: SparkSession, folder: str) -> DataFrame:
+def e2e_latency_by_subtopology(spark: SparkSession, folder: str,
+                               metric: str = "streams_node_e2e_latency_avg") -> DataFrame:
     """Mean node latency per subtopology, ranked within each job and hour."""
-    steps = M.step_values(_samples(spark, folder), "streams_node_e2e_latency_avg")
+    steps = M.step_values(_samples(spark, folder), metric)
     per = steps.groupBy("hour", L.get(F.col("lm"), "job").alias("job"),
                         M.subtopology(L.get(F.col("lm"), "task_id")).alias("subtopology")).agg(
         F.avg("value").alias("latency_ms"))
@@ -119,9 +124,10 @@ def e2e_latency_by_subtopology(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def process_rate_by_task(spark: SparkSession, folder: str) -> DataFrame:
+def process_rate_by_task(spark: SparkSession, folder: str,
+                         metric: str = "streams_task_process_total") -> DataFrame:
     """Records processed per second per task, summed over instances and threads."""
-    rates = _hourly_rates(spark, folder, "streams_task_process_total")
+    rates = _hourly_rates(spark, folder, metric)
     return rates.groupBy("hour", L.get(F.col("lm"), "job").alias("job"),
                          L.get(F.col("lm"), "task_id").alias("task_id")).agg(
         F.sum("rate").alias("rate"))
@@ -167,3 +173,25 @@ def metric_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
             F.col("rate").alias("value"))
         observed = observed.unionByName(rates)
     return M.anomaly_flags(observed)
+
+
+# Columns of the hourly overview: counters by their rate, gauges with the values that count.
+HEALTH_RATES = {
+    "process_rate": "streams_task_process_total",
+    "drop_rate": "streams_task_dropped_records_total",
+    "cpu": "process_cpu_seconds_total",
+}
+HEALTH_GAUGES = {
+    "lateness_ms": ("streams_task_record_lateness_avg", lambda v: v > 0),
+    "latency_ms": ("streams_node_e2e_latency_avg", lambda v: v >= 0),
+    "poll_ratio": ("streams_thread_poll_ratio", lambda v: v >= 0),
+}
+
+
+def service_health_hourly(spark: SparkSession, folder: str, rates: dict[str, str] = HEALTH_RATES,
+                          gauges: dict[str, tuple] = HEALTH_GAUGES,
+                          memory: str = "jvm_memory_bytes_used",
+                          window_ms: int = M.HOUR_MS) -> DataFrame:
+    """Throughput, drops, lateness, latency, polling, processor and memory use
+    per job and hour."""
+    return M.service_health(_samples(spark, folder), rates, gauges, memory, window_ms)

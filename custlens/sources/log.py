@@ -24,13 +24,19 @@ def read_log(spark: SparkSession, folder: str, table: str = "update_log") -> Dat
     return read_table(spark, folder, table)
 
 
-def read_log_stream(spark: SparkSession, path: str,
+def read_log_stream(spark: SparkSession, source: str | DataFrame,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of log files under ``path``, from the earliest file."""
+    """Streaming read of log files under a path, from the earliest file.
+
+    A streaming DataFrame in the log schema, such as one that reads live topics,
+    is taken as it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schemas.LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def select_topics(log: DataFrame, topics=UPDATE_TOPICS) -> DataFrame:

@@ -80,6 +80,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     w.save(path)
 
 
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows of ``df`` to the table at ``path``, new or not."""
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def compact(spark: SparkSession, path: str, key_cols: Sequence[str], target: str,
             version: int = 0) -> DataFrame:
     """Write the latest row per key of the table at ``path`` to ``target`` as

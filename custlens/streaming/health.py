@@ -27,9 +27,9 @@ class CountsBatch:
         sinks.write_version(batch, self.table, batch_id)
 
 
-def run_health_stream(spark: SparkSession, log_path: str, work: str,
+def run_health_stream(spark: SparkSession, log: str | DataFrame, work: str,
                       max_files_per_trigger: int | None = None) -> None:
-    stream = read_log_stream(spark, log_path, max_files_per_trigger).dropDuplicates(RECORD_ID)
+    stream = read_log_stream(spark, log, max_files_per_trigger).dropDuplicates(RECORD_ID)
     decoded = records.decode(stream, dedupe=False)
     counts = decoded.groupBy(*KEY_ROW).agg(
         F.count_if(records.is_accepted()).alias("processed"),

@@ -37,7 +37,7 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = ingest.route_requests(batch).persist()
+        routed = ingest.reject_unlisted(ingest.route_requests(batch), self.catalog).persist()
         appended = ingest.append(routed, self.catalog, self._ends(spark, batch_id)).persist()
         answers = ingest.responses(routed, appended)
         sinks.write_version(answers, f"{self.work}/receipts", batch_id)

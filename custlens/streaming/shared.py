@@ -2,12 +2,12 @@
 
 It reads the profile topic (records in the log schema whose value is the
 whole profile as JSON) from the earliest record. Each profile is unnested
-to (normalised phone, customer id, version start); a stateful
-``dropDuplicates`` drops the repeats that every republished profile
-carries, and one ``collect_list`` aggregate per phone in update mode keeps
-the holders. No watermark and no expiry: lists only grow and alerts are
-never withdrawn. Each micro-batch writes the changed phones that have more
-than one holder as batch version ``<batch id>`` of the alert table.
+to (normalised phone, customer id, version start). The state holds one row per
+phone and customer with the earliest start, so a number that very many
+customers share makes many small rows, not one large one, and a republished
+profile changes nothing. No watermark and no expiry: holders are never
+withdrawn. Each micro-batch writes the changed rows as batch version
+``<batch id>``; the lists of holders are built when the table is read.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens import schemas
-from custlens.operators.shared import digits_only, holders
+from custlens.operators.shared import customers_per_phone, digits_only, shared_phones
 from custlens.sources import sinks
 from custlens.sources.log import read_log_stream
 
@@ -34,36 +34,19 @@ def phone_holds(profile_records: DataFrame) -> DataFrame:
                        F.to_timestamp("x.start").alias("start"))
 
 
-def holder_lists(per_phone: DataFrame) -> DataFrame:
-    """From collected (start, id) holds: distinct ids by earliest start, then id."""
-    holds = per_phone.select("phone", F.explode("holds").alias("h")).select(
-        "phone", "h.customer_id", "h.start")
-    firsts = holds.groupBy("phone", "customer_id").agg(F.min("start").alias("first_start"))
-    return holders(firsts, "phone").select("phone", "customer_ids")
-
-
-class AlertBatch:
-    def __init__(self, table: str):
-        self.table = table
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lists = holder_lists(batch)
-        sinks.write_version(lists.where(F.size("customer_ids") > 1), self.table, batch_id)
-
-
-def run_shared_phone_stream(spark: SparkSession, profile_log_path: str, work: str,
+def run_shared_phone_stream(spark: SparkSession, profile_log: str | DataFrame, work: str,
                             max_files_per_trigger: int | None = None) -> None:
-    stream = read_log_stream(spark, profile_log_path, max_files_per_trigger)
-    holds = phone_holds(stream).dropDuplicates(["phone", "customer_id", "start"])
-    per_phone = holds.groupBy("phone").agg(
-        F.collect_list(F.struct("start", "customer_id")).alias("holds"))
-    query = (per_phone.writeStream.outputMode("update")
-             .foreachBatch(AlertBatch(f"{work}/shared_phones"))
-             .option("checkpointLocation", f"{work}/checkpoints/shared_phones")
+    stream = read_log_stream(spark, profile_log, max_files_per_trigger)
+    firsts = phone_holds(stream).groupBy("phone", "customer_id").agg(F.min("start").alias("first_start"))
+    query = (firsts.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, number: sinks.write_version(batch, f"{work}/phone_holders", number))
+             .option("checkpointLocation", f"{work}/checkpoints/phone_holders")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
 def alert_table(spark: SparkSession, work: str) -> DataFrame:
-    return sinks.read_latest(spark, f"{work}/shared_phones", ["phone"])
+    """Phones with more than one holder, holders in first-seen order."""
+    pairs = sinks.read_latest(spark, f"{work}/phone_holders", ["phone", "customer_id"])
+    return shared_phones(customers_per_phone(pairs))

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from reference import rows_of
 
+from custlens import schemas
 from custlens.plans import ingest, logreports, profiles, shared, streams, triage
 
 
@@ -185,6 +186,22 @@ def test_guard_counts_drops_of_a_lagging_partition_across_batches(spark, workdir
     assert "name-updates-2@4" in str(err.value)
 
 
+def test_profiles_keep_offset_order_when_a_later_offset_comes_first(spark, workdir):
+    from builders import at, event
+
+    def name(first, offset, minute):
+        return ("c1", event("NameUpdated", "c1", "name", {"firstName": first, "lastName": None}),
+                "name-updates", 0, offset, at(12, minute))
+
+    bad = ("c1", b"[]", "name-updates", 0, 1, at(12, 30))
+    root = _log_of(spark, [name("late", 2, 5), bad, name("early", 0, 9)], files=3)
+    source = spark.readStream.schema(schemas.LOG).option("maxFilesPerTrigger", 1).parquet(
+        os.path.join(root, "update_log.parquet"))
+    got = streams.customer_profile_stream(spark, "unused", work=workdir, log=source)
+    assert [v["element"]["firstName"] for v in got.first()["names"]] == ["early", "late"]
+    _same(got, profiles.customer_profiles(spark, root))
+
+
 GOOD = b'{"$type":"NameUpdated","customerId":"c1","name":{"firstName":"A","lastName":"B"}}'
 
 
