@@ -118,7 +118,7 @@ def identity_clusters(pairs: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     edges = (pairs.where(F.col("phone") != "").select("phone", "customer_id").distinct()
              .checkpoint())
     labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    round_no = 0
+    round_no, cached = 0, []
     while True:
         phone_label = (edges.join(labels, "customer_id")
                        .groupBy("phone").agg(F.min("label").alias("plabel")))
@@ -131,7 +131,13 @@ def identity_clusters(pairs: DataFrame, checkpoint_every: int = 2) -> DataFrame:
         jumped = (step.join(jump, step["new"] == jump["_target"], "left")
                   .select("customer_id", "label",
                           F.least("new", F.coalesce("_via", "new")).alias("new")))
-        jumped = jumped.checkpoint() if (round_no + 1) % checkpoint_every == 0 else jumped.cache()
+        if (round_no + 1) % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
+            while cached:  # the written rows no longer need them
+                cached.pop().unpersist()
+        else:
+            jumped = jumped.cache()
+            cached.append(jumped)
         changed = jumped.where(F.col("new") != F.col("label")).limit(1).count()
         labels = jumped.select("customer_id", F.col("new").alias("label"))
         round_no += 1

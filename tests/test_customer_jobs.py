@@ -4,6 +4,7 @@ import pytest
 
 from custlens.operators import profiles, records, shared
 from custlens.plans import profiles as profile_jobs
+from custlens.plans import shared as shared_jobs
 from custlens.plans.triage import StrictModeStop
 from builders import at, event, log_df
 
@@ -78,3 +79,13 @@ def test_moved_records_keep_each_keys_order(spark):
     for part in {r["partition"] for r in moved}:
         offsets = sorted(r["offset"] for r in moved if r["partition"] == part)
         assert offsets == list(range(len(offsets)))
+
+
+def test_shared_emails_are_compared_as_written(spark, workdir):
+    held = [("b", "x@example.com"), ("a", "x@example.com"), ("c", "X@example.com"), ("b", "x@example.com"),
+            ("c", "c@example.com"), ("c", "c@example.com")]
+    log_df(spark, [(k, event("EmailUpdated", k, "email", {"type": "home", "email": address}),
+                    "email-updates", 0, i, at(9, i)) for i, (k, address) in enumerate(held)]
+           ).write.parquet(f"{workdir}/update_log.parquet")
+    assert [tuple(r) for r in shared_jobs.shared_emails(spark, workdir).collect()] == [
+        ("x@example.com", ["b", "a"])]
