@@ -3,7 +3,8 @@
 Numbers, names and units of measurement become typed placeholders, so that
 "Tom has 3 apples" and "Ann has 5 apples" share one template. Windows of template
 words are joined by hash. The values behind the placeholders must then correspond:
-where the question repeats a value, the text must repeat its counterpart.
+where the question repeats a value, the text must repeat its counterpart. Windows of
+the words themselves are joined too, so a copy in capitals or small letters counts.
 """
 
 from __future__ import annotations
@@ -40,13 +41,15 @@ def _template(words: Column) -> Column:
     return F.transform(words, typed)
 
 
-def _windows(template: Column, keep=None) -> Column:
-    """(hash, position from 0) of every window of template words."""
-    places = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)))
-    if keep is not None:
-        places = F.filter(places, keep)
+def _lowered(words: Column) -> Column:
+    return F.transform(words, F.lower)
+
+
+def _windows(words: Column) -> Column:
+    """(hash, position from 1) of every window of words."""
+    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)))
     return F.transform(places, lambda i: F.struct(
-        F.xxhash64(F.slice(template, i, WINDOW)).alias("window"), i.alias("place")))
+        F.xxhash64(F.slice(words, i, WINDOW)).alias("window"), i.alias("place")))
 
 
 def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
@@ -65,23 +68,39 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc
         return F.size(F.filter(F.slice(F.col("__form"), i, WINDOW),
                                lambda w: ~w.startswith("<"))) >= PLAIN_WORDS
 
-    asked = items.select("__item", F.inline(_windows(F.col("__form"), plain)))
-    totals = asked.groupBy("__item").agg(F.countDistinct("place").alias("__total"))
+    def windows(words: Column, exact: bool) -> DataFrame:
+        return (items.select("__item", "__form", F.inline(_windows(words)))
+                .select("__item", "window", F.col("place").alias("__place"),
+                        plain(F.col("place")).alias("__typed"), F.lit(exact).alias("__exact")))
+
+    words = windows(_lowered(F.col("__asked")), True)
+    asked = words.union(windows(F.col("__form"), False).where("__typed"))
+    totals = words.groupBy("__item").agg(
+        F.countDistinct("__place").alias("__all"),
+        F.countDistinct(F.when(F.col("__typed"), F.col("__place"))).alias("__all_typed"))
     texts = df.select(F.col(id_column).alias("__id"), F.col(text_column).alias("__text"),
                       F.xxhash64(text_column).alias("__version"))
-    found = (texts.select("__id", "__version", _template(_words("__text")).alias("__form"))
-             .select("__id", "__version", F.inline(_windows(F.col("__form"))))
-             .join(broadcast_if_small(asked.withColumnRenamed("place", "__place")), "window")
+    found = (texts.select("__id", "__version", F.explode(F.array(_words("__text"))).alias("__said"))
+             .select("__id", "__version", F.inline(F.concat(
+                 F.coalesce(_windows(_template(F.col("__said"))), F.array()),
+                 F.coalesce(_windows(_lowered(F.col("__said"))), F.array()))))
+             .join(broadcast_if_small(asked), "window")
              # A copy of an item keeps one distance between its places and the item's.
-             .groupBy("__id", "__version", "__item", (F.col("place") - F.col("__place")).alias("__shift"))
+             .groupBy("__id", "__version", "__item", "__exact", "__typed",
+                      (F.col("place") - F.col("__place")).alias("__shift"))
              .agg(F.sort_array(F.collect_set("__place")).alias("__places"))).checkpoint()
-    return (_consistent(found, texts, items)
-            .select("__id", "__version", "__item", F.explode("__places").alias("__place")).distinct()
-            .groupBy("__id", "__version", "__item").agg(F.count(F.lit(1)).alias("__n"))
-            .join(broadcast_if_small(totals), "__item")
-            .where(F.col("__n") >= MIN_SHARE * F.col("__total"))
+    kept = ["__id", "__version", "__item", "__exact", "__typed", "__places"]
+    typed, exact = (F.countDistinct(F.when(F.col(flag), F.col("__place"))) for flag in ("__typed", "__exact"))
+    share = F.greatest(F.when(F.col("__all_typed") > 0, F.col("__n_typed") / F.col("__all_typed")),
+                       F.col("__n_exact") / F.col("__all"))
+    return (_consistent(found.where("not __exact"), texts, items).select(*kept)
+            .union(found.where("__exact").select(*kept))
+            .withColumn("__place", F.explode("__places"))
+            .groupBy("__id", "__version", "__item").agg(typed.alias("__n_typed"), exact.alias("__n_exact"))
+            .join(broadcast_if_small(totals), "__item").withColumn("__share", share)
+            .where(F.col("__share") >= MIN_SHARE)
             .groupBy(F.col("__id").alias(id_column), F.col("__item").alias(item_column))
-            .agg(F.max(F.col("__n") / F.col("__total")).alias("share")))
+            .agg(F.max("__share").alias("share")))
 
 
 def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -107,4 +126,4 @@ def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFra
     return (joined.withColumn("__values", values)
             .where((F.size(F.array_distinct("__values.asked")) == count)
                    & (F.size(F.array_distinct("__values.said")) == count))
-            .select("f.__id", "f.__version", "__item", "__places"))
+            .select("f.__id", "f.__version", "__item", "__exact", "__typed", "__places"))
