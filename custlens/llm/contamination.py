@@ -104,7 +104,13 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Copies whose values correspond one to one to the values of the item."""
+    """Copies that repeat a value where the item does, without windows that do not.
+
+    Different values may become equal. The counterpart of a value is what stands
+    for most of its mentions, or the value itself if no other does so more often.
+    Windows with anything else in its place are left out; a copy in which some
+    value has no counterpart is dropped.
+    """
     involved = found.select("__id", "__version").distinct()
     originals = (texts.join(broadcast_if_small(involved),
                             texts["__id"].eqNullSafe(involved["__id"])
@@ -119,11 +125,27 @@ def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFra
     pairs = F.arrays_zip(F.slice("__form", first, length).alias("form"),
                          F.slice("__asked", first, length).alias("asked"),
                          F.slice("__said", first + F.col("__shift"), length).alias("said"))
-    values = F.array_distinct(F.transform(
-        F.filter(pairs, lambda p: p["form"].startswith("<")),
-        lambda p: F.struct(p["asked"].alias("asked"), p["said"].alias("said"))))
-    count = F.size("__values")
+    values = F.filter(F.transform(pairs, lambda p, i: F.struct(
+        p["form"].alias("form"), p["asked"].alias("asked"), p["said"].alias("said"), (i + first).alias("at"))),
+        lambda v: v["form"].startswith("<") & F.exists("__places", lambda p: _holds(p, v["at"])))
+
+    def right(v: Column) -> Column:
+        mentions = F.filter("__values", lambda u: u["asked"] == v["asked"])
+        same = F.size(F.filter(mentions, lambda u: u["said"] == v["said"]))
+        return 2 * same + (v["said"] == v["asked"]).cast("int") > F.size(mentions)
+
+    def settled(v: Column) -> Column:
+        return F.exists("__judged", lambda u: u["right"] & (u["asked"] == v["asked"]))
+
     return (joined.withColumn("__values", values)
-            .where((F.size(F.array_distinct("__values.asked")) == count)
-                   & (F.size(F.array_distinct("__values.said")) == count))
-            .select("f.__id", "f.__version", "__item", "__exact", "__typed", "__places"))
+            .withColumn("__judged", F.transform("__values", lambda v: F.struct(
+                v["asked"].alias("asked"), v["at"].alias("at"), right(v).alias("right"))))
+            .where(F.forall("__judged", settled))
+            .withColumn("__kept", F.filter("__places", lambda p: ~F.exists(
+                "__judged", lambda v: ~v["right"] & _holds(p, v["at"]))))
+            .select("f.__id", "f.__version", "__item", "__exact", "__typed", F.col("__kept").alias("__places")))
+
+
+def _holds(place: Column, at: Column) -> Column:
+    """Whether the window at a place holds the word at another."""
+    return (place <= at) & (at < place + WINDOW)
