@@ -61,31 +61,69 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     A text comes with the kind of section around it and with whether a labelled
     element holds it; a tag comes with its name.
     """
-    open_elements: list[tuple[str, str, bool]] = [("", "body", False)]
+    parsed, elements, words = _parse(page)
+    around = _around_article(elements, words)
+    # The kind of section and the label of every element, outer ones first.
+    known = [("body", False)]
+    for number, (name, section, parent) in enumerate(elements[1:], 1):
+        if number in around and (section == "form" or section.startswith(".")):
+            section = ""
+        outer, labelled = known[parent]
+        # Whatever stands inside noise is noise too.
+        inherits = outer != "body" and outer not in LABELS or not section
+        # A section inside an article is not the article's text.
+        known.append((outer if inherits else section, name in LABELS or labelled and not section))
+    for text, name, element in parsed:
+        yield (text, *known[element]) if text else ("", name, False)
+
+
+def _parse(page: str) -> tuple[list[tuple[str, str, int]], list[tuple[str, str, int]], list[int]]:
+    """Texts and tags (text, tag, element), elements (name, section, parent), and words in each."""
+    parsed, elements, words, open_elements = [], [("", "body", 0)], [0], [0]
     for found in TOKEN.finditer(page):
         text = found["text"]
         if text:
-            _, section, labelled = open_elements[-1]
-            yield text, section, labelled
+            parsed.append((text, "", open_elements[-1]))
+            words[open_elements[-1]] += len(text.split())
         elif found["name"]:
             name = found["name"].lower()
-            yield "", name, False
+            parsed.append(("", name, 0))
             if name in VOID or found["rest"].endswith("/"):
                 continue
             if not found["close"]:
                 section = _section(name, found["rest"])
                 if section or name not in LOOSE:
-                    _, outer, labelled = open_elements[-1]
-                    # Whatever stands inside noise is noise too.
-                    inherits = outer != "body" and outer not in LABELS or not section
-                    # A section inside an article is not the article's text.
-                    open_elements.append((name, outer if inherits else section,
-                                          name in LABELS or labelled and not section))
+                    elements.append((name, section, open_elements[-1]))
+                    words.append(0)
+                    open_elements.append(len(elements) - 1)
             else:
                 for depth in range(len(open_elements) - 1, 0, -1):
-                    if open_elements[depth][0] == name:
+                    if elements[open_elements[depth]][0] == name:
                         del open_elements[depth:]
                         break
+    for number in range(len(elements) - 1, 0, -1):
+        words[elements[number][2]] += words[number]
+    return parsed, elements, words
+
+
+def _around_article(elements: list[tuple[str, str, int]], words: list[int]) -> set[int]:
+    """Elements that enclose the page's article; their cues and forms do not make it noise.
+
+    The article is the longest labelled element, and any in it with most of its words.
+    """
+    labelled = [i for i, (name, _, _) in enumerate(elements) if name in LABELS]
+    around: set[int] = set()
+    if labelled:
+        longest = max(labelled, key=words.__getitem__)
+        for number in labelled:
+            if number == longest or 2 * words[number] > words[longest]:
+                outer, at = set(), number
+                while at:
+                    at = elements[at][2]
+                    outer.add(at)
+                if number == longest or longest in outer:
+                    around |= outer
+    return around
 
 
 def count_labels(page: str) -> dict[str, int]:

@@ -162,3 +162,12 @@ def test_main_text_of_pages(spark):
     got = Counter(map(tuple, page_text.extract_texts(pages, ["page_id"]).collect()))
     assert got == Counter({(1, "A & B\nOne two three\nfour"): 3, (2, "A\nOne two three four"): 1,
                            (3, ""): 1, (None, ""): 1, (4, "just words <"): 1})
+
+
+def test_cues_around_the_article_do_not_hide_it():
+    weights = {"nav": -0.05, ".sidebar": -0.05, "form": -0.05}
+    for around in ("<body class='has-sidebar'>{}</body>", "<form>{}</form>",
+                   "<main><div class='sidebar'>{}</div></main>"):
+        page = around.format("<nav>Home</nav><article><p>One two three four</article>"
+                             "<div class='sidebar'><article>a card</article></div>")
+        assert page_text.main_text(page, weights) == "One two three four"
