@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import (byte_bpe, contamination, line_duplicates, near_duplicates, page_text,
-                          personal_data, quality_model, quality_rules, repeated_passages, token_counts)
+from custlens.llm import (byte_bpe, collocations, contamination, line_duplicates, near_duplicates,
+                          page_text, personal_data, piece_encoding, quality_model, quality_rules,
+                          repeated_passages, token_counts)
 
 CONTEXT_TOKENS = 2048
 # Score from which a document counts as good.
@@ -122,3 +123,22 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document: (doc_id, class_id)."""
     return near_duplicates.find_near_duplicates(_table(spark, folder, "documents"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language.
+
+    (lang, rank, phrase, a, l, r, n, score)
+    """
+    return collocations.find_collocations(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to.
+
+    (doc_id, n_tokens, ids_sha256, decoded_sha256). Each id takes four bytes.
+    """
+    encoded = piece_encoding.encode_pieces(_table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
