@@ -26,6 +26,15 @@ UNITS = """cm dm ft g gb hz inch inches kg km l lb lbs m mb mg mi min ml mm oz s
     months pounds seconds tons weeks years yards""".split()
 
 
+def _once(value: Column) -> Column:
+    """The value, computed once per row.
+
+    Otherwise the optimiser may copy its expression into later ones, where it would
+    be worked out anew for every element of a list.
+    """
+    return F.explode(F.array(value))
+
+
 def _words(text: str) -> Column:
     return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), NOT_A_WORD), lambda w: w != "")
 
@@ -45,13 +54,25 @@ def _lowered(words: Column) -> Column:
     return F.transform(words, F.lower)
 
 
-def _windows(words: Column) -> Column:
-    """(hash, position from 1) of every window of words."""
-    places = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)))
+def _windows(words: Column, places: Column | None = None) -> Column:
+    """(hash, position from 1) of every window of words, or of those at some places."""
+    last = F.size(words) - (WINDOW - 1)
+    places = F.when(last > 0, F.sequence(F.lit(1), last)) if places is None else places
     return F.transform(places, lambda i: F.struct(
         F.xxhash64(F.slice(words, i, WINDOW)).alias("window"), i.alias("place")))
 
 
+def _anchor(form: Column, place: Column) -> Column:
+    """(word, distance from the window's start) of the longest plain word of a window.
+
+    Long words are rare, so few places of a text need their windows hashed.
+    """
+    window = F.transform(F.slice(form, place, WINDOW), lambda w, i: F.struct(
+        F.when(w.startswith("<"), -1).otherwise(F.length(w)).alias("length"),
+        w.alias("word"), i.alias("distance")))
+    return F.array_max(window)
+
+
 def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text", item_column: str = "item_id",
                       item_text: str = "text") -> DataFrame:
@@ -69,22 +90,21 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc
                                lambda w: ~w.startswith("<"))) >= PLAIN_WORDS
 
     def windows(words: Column, exact: bool) -> DataFrame:
-        return (items.select("__item", "__form", F.inline(_windows(words)))
+        return (items.select("__item", "__form", F.col("__asked"), F.inline(_windows(words)))
                 .select("__item", "window", F.col("place").alias("__place"),
-                        plain(F.col("place")).alias("__typed"), F.lit(exact).alias("__exact")))
+                        plain(F.col("place")).alias("__typed"), F.lit(exact).alias("__exact"),
+                        _anchor(F.when(F.lit(exact), _lowered(F.col("__asked")))
+                                .otherwise(F.col("__form")), F.col("place")).alias("__anchor")))
 
     words = windows(_lowered(F.col("__asked")), True)
-    asked = words.union(windows(F.col("__form"), False).where("__typed"))
-    totals = words.groupBy("__item").agg(
+    asked = words.union(windows(F.col("__form"), False).where("__typed")).checkpoint()
+    totals = asked.where("__exact").groupBy("__item").agg(
         F.countDistinct("__place").alias("__all"),
         F.countDistinct(F.when(F.col("__typed"), F.col("__place"))).alias("__all_typed"))
     texts = df.select(F.col(id_column).alias("__id"), F.col(text_column).alias("__text"),
                       F.xxhash64(text_column).alias("__version"))
-    found = (texts.select("__id", "__version", F.explode(F.array(_words("__text"))).alias("__said"))
-             .select("__id", "__version", F.inline(F.concat(
-                 F.coalesce(_windows(_template(F.col("__said"))), F.array()),
-                 F.coalesce(_windows(_lowered(F.col("__said"))), F.array()))))
-             .join(broadcast_if_small(asked), "window")
+    found = (_anchored(texts, asked)
+             .join(broadcast_if_small(asked.drop("__anchor")), "window")
              # A copy of an item keeps one distance between its places and the item's.
              .groupBy("__id", "__version", "__item", "__exact", "__typed",
                       (F.col("place") - F.col("__place")).alias("__shift"))
@@ -103,6 +123,27 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc
             .agg(F.max("__share").alias("share")))
 
 
+def _anchored(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Windows of the texts around anchor words: (__id, __version, window, place).
+
+    Every window that equals one of the benchmark's is among them.
+    """
+    anchors = asked.select("__anchor.word", "__anchor.distance").distinct().checkpoint()
+    split = F.split(F.lower("__text"), NOT_A_WORD)
+    places = (texts.select("__id", "__version", F.posexplode(split).alias("at", "word"))
+              .join(broadcast_if_small(anchors), "word")
+              .select("__id", "__version", (F.col("at") - F.col("distance") + 1).alias("place"))
+              .where("place > 0")
+              .groupBy("__id", "__version").agg(F.collect_set("place").alias("__places")).checkpoint())
+    chosen = places.withColumnsRenamed({"__id": "__near", "__version": "__same"})
+    said = (texts.join(broadcast_if_small(chosen), texts["__id"].eqNullSafe(chosen["__near"])
+                       & (texts["__version"] == chosen["__same"]))
+            .select("__id", "__version", "__places", _once(F.split("__text", NOT_A_WORD)).alias("__said")))
+    forms = F.array(_template(F.col("__said")), _lowered(F.col("__said")))
+    return (said.select("__id", "__version", "__places", F.explode(forms).alias("__words"))
+            .select("__id", "__version", F.inline(_windows(F.col("__words"), F.col("__places")))))
+
+
 def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     """Copies that repeat a value where the item does, without windows that do not.
 
@@ -119,7 +160,7 @@ def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFra
                  .dropDuplicates(["__id", "__version"]).alias("o"))
     joined = (found.alias("f").join(originals, F.col("f.__id").eqNullSafe(F.col("o.__id"))
                                     & (F.col("f.__version") == F.col("o.__version")))
-              .join(broadcast_if_small(items), "__item"))
+              .join(items, "__item"))
     first, last = F.element_at("__places", 1), F.element_at("__places", -1) + (WINDOW - 1)
     length = last - first + 1
     pairs = F.arrays_zip(F.slice("__form", first, length).alias("form"),
@@ -137,9 +178,9 @@ def _consistent(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFra
     def settled(v: Column) -> Column:
         return F.exists("__judged", lambda u: u["right"] & (u["asked"] == v["asked"]))
 
-    return (joined.withColumn("__values", values)
-            .withColumn("__judged", F.transform("__values", lambda v: F.struct(
-                v["asked"].alias("asked"), v["at"].alias("at"), right(v).alias("right"))))
+    judged = F.transform("__values", lambda v: F.struct(
+        v["asked"].alias("asked"), v["at"].alias("at"), right(v).alias("right")))
+    return (joined.withColumn("__values", _once(values)).withColumn("__judged", _once(judged))
             .where(F.forall("__judged", settled))
             .withColumn("__kept", F.filter("__places", lambda p: ~F.exists(
                 "__judged", lambda v: ~v["right"] & _holds(p, v["at"]))))
