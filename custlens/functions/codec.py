@@ -9,6 +9,9 @@ parsed VARIANT, so decoding stays inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +80,10 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     payload. Unknown fields are ignored and text is kept as written.
 
     The work is split into projections (parse once, find the kind, then read
-    the JSON types the kind needs, then decide) so each step runs once per
-    row, and a row only pays for the type checks of its own payloads. A
-    parsed value is an object exactly when its text starts with ``{``.
+    the JSON types, then decide) so each step runs once per row. The decision is
+    taken inside an exploded list of one, which no later filter or column can be
+    merged into, so the parsing is not repeated there. A parsed value is an
+    object exactly when its text starts with ``{``.
     """
     cols = [c for c in df.columns]
     v = F.col("_v")
@@ -94,15 +98,12 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     kinded = tagged.withColumn("_kind", F.when(F.col("_t_tag") == "STRING", tag_kind))
     kind = F.col("_kind")
 
-    def carried_by(p: str) -> Column:
-        return kind.isin([k for k, ps in KIND_PAYLOADS.items() if p in ps])
-
     typed = kinded.select(
         *cols, "_v", "_is_object", "_t_tag", "_kind",
         F.when(kind.isNotNull(), _jtype(v, "$.customerId")).alias("_t_id"),
         F.when(kind.isNotNull(), _jtype(v, "$.timestamp")).alias("_t_ts"),
         F.when(kind.isNotNull(), F.try_variant_get(v, "$.timestamp", "string")).alias("_ts_text"),
-        *[F.when(carried_by(name.split("_")[2]), _jtype(v, path)).alias(name)
+        *[F.when(kind.isNotNull(), _jtype(v, path)).alias(name)
           for name, path in _type_columns().items()])
 
     def null_or_string(name: str) -> Column:
@@ -123,13 +124,8 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     ts_ok = t_ts.isNull() | (t_ts == "VOID") | (
         (t_ts == "STRING") & F.coalesce(F.col("_ts_text").rlike(ISO_INSTANT), F.lit(False))
         & F.try_to_timestamp(F.col("_ts_text")).isNotNull())
-    by_kind = F.lit(True)
-    for k, payloads in KIND_PAYLOADS.items():
-        ok = F.lit(True)
-        for p in payloads:
-            ok = ok & payload_ok(p)
-        by_kind = F.when(kind == k, ok).otherwise(by_kind)
-    shape_ok = null_or_string("_t_id") & ts_ok & by_kind
+    # All three payloads are checked, also those of other kinds of event.
+    shape_ok = null_or_string("_t_id") & ts_ok & reduce(and_, map(payload_ok, schemas.PAYLOADS))
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("malformed_json"))
@@ -137,8 +133,9 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
               | (F.col("_t_tag") != "STRING"), F.lit("missing_type"))
         .when(kind.isNull(), F.lit("unknown_type"))
         .when(~shape_ok, F.lit("bad_shape")))
-    decided = typed.withColumn("reason", reason)
-    good = F.col("reason").isNull()
+    settled = F.struct("_v", "_ts_text", reason.alias("reason"), F.when(reason.isNull(), kind).alias("kind"))
+    decided = typed.select(*cols, F.explode(F.array(settled)).alias("_d")).select(*cols, "_d.*")
+    kind, good = F.col("kind"), F.col("reason").isNull()
 
     def payload(name: str) -> Column:
         carries = kind.isin([k for k, ps in KIND_PAYLOADS.items() if name in ps])
@@ -147,7 +144,7 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     return decided.select(
         *cols,
-        F.when(good, kind).alias("kind"),
+        "kind",
         F.when(good, F.try_variant_get(v, "$.customerId", "string")).alias("customer_id"),
         payload("name").alias("name"),
         payload("email").alias("email"),

@@ -56,9 +56,7 @@ WITH raw AS (
          WHEN j IS NULL THEN 'malformed_json'
          WHEN t_root <> 'OBJECT' OR t_tag IS DISTINCT FROM 'VARCHAR' THEN 'missing_type'
          WHEN k IS NULL THEN 'unknown_type'
-         WHEN NOT (t_id IN ('NULL', 'VARCHAR') AND ts_ok AND CASE k
-                     WHEN 'name' THEN name_ok WHEN 'email' THEN email_ok
-                     WHEN 'phone' THEN phone_ok ELSE name_ok AND email_ok AND phone_ok END)
+         WHEN NOT (t_id IN ('NULL', 'VARCHAR') AND ts_ok AND name_ok AND email_ok AND phone_ok)
            THEN 'bad_shape'
     END AS reason
   FROM kinded
