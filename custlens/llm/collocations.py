@@ -34,7 +34,7 @@ CHANCE = 1000
 # Phrases that cannot score ten times that are left for the second round.
 FIRST_BOUND = 10 * CHANCE
 # Characters of one language counted together before counts leave a worker.
-CHARACTERS_PER_COUNT = 8_000_000
+CHARACTERS_PER_COUNT = 2_500_000
 # Bits of a filter for each of its entries, and at most. A full filter lets more
 # through to be counted, but loses nothing.
 BITS_PER_ENTRY, MOST_BITS = 64, 1 << 30
