@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import history, profiles, shared
+from custlens.operators import history, holdings, profiles, shared
 from custlens.plans import common, triage
 from custlens.plans.profiles import merged_with_snapshot, stored_profiles
 from custlens.session import run_folder
@@ -109,3 +109,9 @@ def cluster_review(spark: SparkSession, folder: str) -> DataFrame:
     """Customer clusters, largest first, with the phones that link their members."""
     pairs = _phone_pairs(spark, folder)
     return shared.cluster_links(pairs, shared.identity_clusters(pairs))
+
+
+def phones_held_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers held each number at one time: 1 if it was only passed on."""
+    known = merged_with_snapshot(spark, folder)
+    return holdings.held_at_once(common.materialize(spark, holdings.phone_intervals(known)))

@@ -49,9 +49,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
-                up_to_version: int | None = None) -> DataFrame:
+                up_to_version: int | None = None, from_version: int | None = None) -> DataFrame:
     """Latest row per key across the versions of the table at ``path``."""
     df = _read(spark, path)
+    if from_version is not None:
+        df = df.where(F.col(VERSION) >= from_version)
     if up_to_version is not None:
         df = df.where(F.col(VERSION) <= up_to_version)
     value_cols = [c for c in df.columns if c not in (*key_cols, VERSION)]
@@ -68,6 +70,31 @@ def read_all(spark: SparkSession, path: str, before_version: int | None = None)
     return df
 
 
+def _whole_version(version: int, every: int) -> int:
+    """The last version before this one that holds the whole state; -1 if none does."""
+    return (version - 1) // every * every if version > 0 else -1
+
+
+def read_state(spark: SparkSession, path: str, key_cols: Sequence[str], before: int,
+               every: int = 10) -> DataFrame | None:
+    """The state of a stream before batch ``before``; None if nothing was written.
+
+    Every tenth batch writes the whole state, the others what they changed, so at
+    most ten versions are read however long the stream has run.
+    """
+    if before == 0 or not exists(spark, _columns_path(path)):
+        return None
+    return read_latest(spark, path, key_cols, before - 1, from_version=_whole_version(before, every))
+
+
+def write_state(changed: DataFrame, path: str, key_cols: Sequence[str], version: int, every: int = 10) -> None:
+    """Write the changed rows of a state, or all rows if it is the turn of this batch."""
+    known = read_state(changed.sparkSession, path, key_cols, version, every)
+    if known is not None and version % every == 0:
+        changed = changed.unionByName(known.join(changed.select(*key_cols), list(key_cols), "left_anti"))
+    write_version(changed, path, version)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a new table at ``path``; an existing table there is an
