@@ -52,7 +52,7 @@ def read_latest(spark: SparkSession, path: str, key_cols: Sequence[str],
                 up_to_version: int | None = None, from_version: int | None = None) -> DataFrame:
     """Latest row per key across the versions of the table at ``path``."""
     df = _read(spark, path)
-    if from_version is not None:
+    if from_version:
         df = df.where(F.col(VERSION) >= from_version)
     if up_to_version is not None:
         df = df.where(F.col(VERSION) <= up_to_version)
@@ -87,6 +87,14 @@ def read_state(spark: SparkSession, path: str, key_cols: Sequence[str], before:
     return read_latest(spark, path, key_cols, before - 1, from_version=_whole_version(before, every))
 
 
+def read_current(spark: SparkSession, path: str, key_cols: Sequence[str], every: int = 10) -> DataFrame | None:
+    """The state after the last batch; None if nothing was written."""
+    if not exists(spark, path):
+        return None
+    last = _read(spark, path).agg(F.max(VERSION)).first()[0]
+    return None if last is None else read_state(spark, path, key_cols, last + 1, every)
+
+
 def write_state(changed: DataFrame, path: str, key_cols: Sequence[str], version: int, every: int = 10) -> None:
     """Write the changed rows of a state, or all rows if it is the turn of this batch."""
     known = read_state(changed.sparkSession, path, key_cols, version, every)

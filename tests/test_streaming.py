@@ -66,6 +66,29 @@ def test_profile_stream_matches_batch_across_restart(spark, small, workdir):
     _same(out, profiles.customer_profiles(spark, small))
 
 
+def test_profile_sink_rewrites_only_touched_customers(spark, workdir):
+    from builders import at, event
+
+    def row(key, first, offset, minute, topic="name-updates"):
+        return (key, event("NameUpdated", key, "name", {"firstName": first, "lastName": None}), topic, 0, offset, at(12, minute))
+
+    days = [[row("a", "A1", 0, 0), row("b", "B1", 1, 1)], [row("b", "B2", 2, 2)],
+            # This record arrives last, but belongs between the others of its customer.
+            [row("b", "B0", 0, 1, "email-updates"), row("c", "C1", 3, 3)]]
+    root, written = None, []
+    for day in days:
+        part = _log_of(spark, day)
+        if root is None:
+            root = part
+        else:
+            spark.read.parquet(f"{part}/update_log.parquet").write.mode("append").parquet(f"{root}/update_log.parquet")
+        found = streams.customer_profile_stream(spark, root, work=workdir)
+        _same(found, profiles.customer_profiles(spark, root))
+        table = spark.read.parquet(f"{workdir}/profiles")
+        written.append(sorted(r[0] for r in table.where(f"_version = {len(written)}").select("customer_key").collect()))
+    assert written == [["a", "b"], ["b"], ["b", "c"]]
+
+
 def test_dead_letter_and_health_streams_match_batch(spark, small, workdir):
     folder, pending = _stage_log(small)
     streams.dead_letter_stream(spark, folder, work=workdir, max_files_per_trigger=1)
