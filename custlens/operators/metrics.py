@@ -262,6 +262,41 @@ def bean_metrics(readings: DataFrame) -> DataFrame:
     return out.where(F.col("metric").isNotNull())
 
 
+def panel_values(s: DataFrame, step_ms: int = 60_000, window_ms: int = 60_000,
+                 lookback_ms: int = 300_000) -> DataFrame:
+    """The value of every series at each step of a time grid: (step, metric, labels, lm, value).
+
+    Steps are whole multiples of ``step_ms``. A counter (its name ends in ``_total``)
+    has its rate over the samples in [step - window, step], as in ``counter_rate``,
+    if there are two; another series the last sample in (step - lookback, step].
+    Every sample is dealt to the few steps that can see it, so no series is joined
+    with the grid.
+    """
+    counter = F.col("metric").endswith("_total")
+    at = F.unix_millis("ts")
+    first = F.ceil(at / F.lit(step_ms)) * step_ms
+    reach = F.floor(F.when(counter, at + window_ms).otherwise(at + lookback_ms - 1) / F.lit(step_ms)) * step_ms
+    seen = (s.where(valid(F.col("value"))).where(first <= reach)
+            .select(*SERIES, "ts", "value", F.explode(F.sequence(first, reach, F.lit(step_ms))).alias("step")))
+    held = seen.groupBy(*SERIES, "step").agg(F.when(F.first(counter), F.array_sort(F.collect_list(
+        F.when(counter, F.struct("ts", "value"))))).alias("_w"), F.max_by("value", "ts").alias("_last"))
+    steps = F.transform(F.slice("_w", 2, F.greatest(F.size("_w"), F.lit(1))), lambda b, i: F.struct(
+        F.get(F.col("_w"), i)["value"].alias("a"), b["value"].alias("b")))
+    gained = F.aggregate(steps, F.lit(0.0), lambda sum_, p: sum_ + F.when(
+        p["b"] >= p["a"], p["b"] - p["a"]).otherwise(p["b"]))
+    seconds = (F.unix_millis(F.element_at("_w", -1)["ts"]) - F.unix_millis(F.element_at("_w", 1)["ts"])) / 1000
+    value = F.when(F.col("_w").isNull(), F.col("_last")).when(F.size("_w") > 1, gained / seconds)
+    return held.select(F.timestamp_millis("step").alias("step"), *SERIES, L.parse(F.col("labels")).alias("lm"),
+                       value.alias("value")).where(F.col("value").isNotNull())
+
+
+def panels(values: DataFrame, drop: Sequence[str] = ("instance", "thread_id")) -> DataFrame:
+    """Panel values combined over series that agree on all labels but ``drop``."""
+    kept = L.format_text(L.without(F.col("lm"), drop))
+    return values.groupBy("step", "metric", kept.alias("labels")).agg(
+        F.count(F.lit(1)).alias("series"), F.sum("value").alias("total"), F.avg("value").alias("mean"))
+
+
 def anomaly_flags(observed: DataFrame, window_ms: int = HOUR_MS, z: float = 3.0,
                   min_baseline: int = 10) -> DataFrame:
     """Flag samples far from their series' trailing baseline.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens import schemas
-from custlens.operators.history import ELEMENT_OF_ATTRIBUTE
+from custlens.operators import history, ordering
+from custlens.operators.history import ATTRIBUTE_OF_KIND, ELEMENT_OF_ATTRIBUTE
 
 
 def customer_ids(merged: DataFrame) -> DataFrame:
@@ -202,3 +203,37 @@ def unify(profiles: DataFrame, persons: DataFrame) -> DataFrame:
         "person_id", "customer_keys",
         F.get("names", F.size("names") - 1)["element"].alias("name"),
         *[chained(a).alias(a) for a in ELEMENT_OF_ATTRIBUTE])
+
+
+def profile_deltas(merged: DataFrame) -> DataFrame:
+    """What each accepted event changes in its customer's profile, one row per event.
+
+    ``changes`` lists the payload fields that differ from the customer's previous
+    event of that kind. The rows grow with the log, not with the length of the
+    histories, and ``replay`` builds any earlier profile from them.
+    """
+    compared = ordering.sequence(
+        merged.withColumn("payload", F.struct("name", "email", "phone")), ["customer_key", "kind"],
+        [F.col("seq")], ordering.time_block("stream_ts"), prev_cols=["payload"])
+    first_id = merged.where(F.col("customer_id").isNotNull()).groupBy("customer_key").agg(
+        F.min(F.struct("seq", "customer_id")).alias("_id"))
+
+    def changes(kind: str) -> F.Column:
+        return F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"prev_payload.{kind}.{f}").alias("old"),
+                                  F.col(f"{kind}.{f}").alias("new")) for f in schemas.PAYLOADS[kind].fieldNames()])
+
+    listed = F.coalesce(*[F.when(F.col("kind") == k, changes(k)) for k in ATTRIBUTE_OF_KIND],
+                        F.slice(changes("name"), 1, 0))
+    return compared.join(first_id, "customer_key", "left").select(
+        "customer_key", "seq", "ts", "kind",
+        F.when(F.col("_id.seq") <= F.col("seq"), F.col("_id.customer_id")).alias("customer_id"),
+        *[F.when(F.col("kind") == k, F.col(k)).alias(k) for k in ATTRIBUTE_OF_KIND],
+        F.filter(listed, lambda c: ~c["old"].eqNullSafe(c["new"])).alias("changes"))
+
+
+def replay(deltas: DataFrame, seq: int | None = None) -> DataFrame:
+    """The profiles as they stood after each customer's event number ``seq``, or after all."""
+    known = deltas if seq is None else deltas.where(F.col("seq") <= seq)
+    # Any time that rises with the order of arrival serves to split long histories.
+    timed = known.withColumn("stream_ts", F.timestamp_seconds("seq"))
+    return customer_profiles(timed, history.versions(timed))

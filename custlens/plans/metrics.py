@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.functions import labels as L
+from custlens.operators import beans
 from custlens.operators import metrics as M
 from custlens.plans import common
+from custlens.session import run_folder
+from custlens.sources import sinks
 
 # Instant and lookback of the single-value panels.
 SNAPSHOT_AT = "2026-03-30T18:00:00Z"
@@ -195,3 +198,20 @@ def service_health_hourly(spark: SparkSession, folder: str, rates: dict[str, str
     """Throughput, drops, lateness, latency, polling, processor and memory use
     per job and hour."""
     return M.service_health(_samples(spark, folder), rates, gauges, memory, window_ms)
+
+
+def dashboard_by_minute(spark: SparkSession, folder: str, step_ms: int = 60_000, window_ms: int = 60_000,
+                        lookback_ms: int = 300_000) -> DataFrame:
+    """Gauge values and counter rates at every step, combined over instances and threads."""
+    return M.panels(M.panel_values(_samples(spark, folder), step_ms, window_ms, lookback_ms))
+
+
+def metrics_import(spark: SparkSession, folder: str, rules: DataFrame | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Bean readings named by a table of rules; the others go to ``<out_dir>/unmatched``."""
+    out_dir = out_dir or run_folder(spark, "metrics-import")
+    readings = common.table(spark, folder, "jmx_readings")
+    named = common.materialize(spark, beans.import_readings(
+        readings, beans.default_rules(spark) if rules is None else rules))
+    sinks.write_table(named.where("metric IS NULL").select(*readings.columns), f"{out_dir}/unmatched")
+    return named.where("metric IS NOT NULL").select("instance", "ts", "metric", "labels", "value")

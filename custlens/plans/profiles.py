@@ -76,6 +76,16 @@ def profile_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_changelog(merged, hist)
 
 
+def profile_deltas(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish what each event changes, keyed by customer, as ``<out_dir>/profile-deltas``.
+
+    ``operators.profiles.replay`` builds the profiles at any event from that table.
+    """
+    path = f"{out_dir or run_folder(spark, 'profile-deltas')}/profile-deltas"
+    sinks.write_table(profiles.profile_deltas(common.merged(spark, folder, keep=True)), path)
+    return spark.read.parquet(path)
+
+
 def profile_records(merged: DataFrame, changelog: DataFrame) -> DataFrame:
     """Changelog rows as profile-topic records in the log schema.
 

@@ -3,10 +3,12 @@
 import pytest
 
 from custlens.operators import profiles, records, shared
+from custlens.plans import common
 from custlens.plans import profiles as profile_jobs
 from custlens.plans import shared as shared_jobs
 from custlens.plans.triage import StrictModeStop
 from builders import at, event, log_df
+from reference import rows_of
 
 PROFILES = """customer_key string,
     names array<struct<start:timestamp,end:timestamp,element:struct<firstName:string,lastName:string>>>,
@@ -89,3 +91,27 @@ def test_shared_emails_are_compared_as_written(spark, workdir):
            ).write.parquet(f"{workdir}/update_log.parquet")
     assert [tuple(r) for r in shared_jobs.shared_emails(spark, workdir).collect()] == [
         ("x@example.com", ["b", "a"])]
+
+
+def test_profiles_replayed_from_deltas(spark, small, workdir):
+    deltas = profile_jobs.profile_deltas(spark, small, workdir)
+    merged = {(r["customer_key"], r["seq"]): r for r in common.merged(spark, small).collect()}
+    previous = {}
+    for r in sorted(deltas.collect(), key=lambda r: (r["customer_key"], r["seq"])):
+        event = merged.pop((r["customer_key"], r["seq"]))
+        changes = []
+        if r["kind"] != "customer":
+            new = event[r["kind"]]
+            assert r[r["kind"]] == new
+            old = previous.get((r["customer_key"], r["kind"]))
+            fields = {"name": ("firstName", "lastName"), "email": ("type", "email"), "phone": ("type", "phoneNumber")}
+            changes = [(f, old and old[f], new and new[f]) for f in fields[r["kind"]] if (old and old[f]) != (new and new[f])]
+            previous[(r["customer_key"], r["kind"])] = new
+        assert [tuple(c) for c in r["changes"]] == changes
+    assert not merged
+    changelog = profile_jobs.profile_changelog(spark, small)
+    for seq in (1, 3):
+        want = changelog.where(f"seq = {seq}").drop("seq")
+        keys = want.select("customer_key")
+        found = profiles.replay(deltas, seq).join(keys, "customer_key", "left_semi")
+        assert rows_of(found.collect(), want.columns) == rows_of(want.collect(), want.columns)
