@@ -5,7 +5,7 @@ have it, at the cut where that is least. No phrase occurs more often than its fi
 or last word, so neither word may be so frequent that the score is out of reach.
 That bound orders the search: phrases between rarer words are counted first, and the
 rest only for languages in which they could still enter the list. Phrases grow from
-words and pairs that are frequent enough themselves.
+words, pairs and triples that are frequent enough themselves.
 """
 
 from __future__ import annotations
@@ -111,10 +111,22 @@ def count_pairs(frequent: HashFilter) -> Callable[[Words], dict]:
     return count
 
 
-def count_phrases(pairs: HashFilter, frontier: HashFilter, earlier: HashFilter | None) -> Callable[[Words], dict]:
+def count_triples(pairs: HashFilter) -> Callable[[Words], dict]:
+    """Counts of three words in a row that form two frequent pairs."""
+    def count(words: Words) -> dict[str, object]:
+        two = _grown(words.hashes, _ahead(words.hashes, 1))
+        linked = words.joined & pairs(two)
+        at = linked & _ahead(linked, 1)
+        triples, counts = np.unique(_grown(two[at], _ahead(words.hashes, 2)[at]), return_counts=True)
+        return {"triple": triples.view(np.int64), "n": counts}
+
+    return count
+
+
+def count_phrases(pairs: HashFilter, triples: HashFilter, frontier: HashFilter, earlier: HashFilter | None) -> Callable[[Words], dict]:
     """Counts of phrases that begin or end with a word of the frontier.
 
-    All pairs in them are frequent. Those of an earlier frontier are left out. The
+    All pairs and triples in them are frequent. Those of an earlier frontier are left out. The
     neighbours on either side are told by their least and greatest hash, 0 for none.
     """
     def count(words: Words) -> dict[str, list]:
@@ -129,8 +141,12 @@ def count_phrases(pairs: HashFilter, frontier: HashFilter, earlier: HashFilter |
         hashes, whole = words.hashes, np.ones(len(near), bool)
         for size in range(1, MOST_WORDS + 1):
             if size > 1:
-                whole = whole & _ahead(linked, size - 2)
                 hashes = _grown(hashes, _ahead(words.hashes, size - 1))
+                whole = whole & _ahead(linked, size - 2)
+            if size == 3:
+                threes = whole = whole & triples(hashes)
+            elif size > 3:
+                whole = whole & _ahead(threes, size - 3)
             last = size - 1
             at = np.flatnonzero(whole & (near | _ahead(near, last)) & ~(done | _ahead(done, last)))
             if not len(at):
@@ -237,11 +253,14 @@ def find_collocations(df: DataFrame, text_column: str = "text", language_column:
     pairs = (_counted(texts, "pair bigint, n bigint", count_pairs(HashFilter(seeds, "word")))
              .groupBy("pair").agg(F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT).checkpoint())
     frequent = HashFilter(pairs, "pair")
+    triples = (_counted(texts, "triple bigint, n bigint", count_triples(frequent))
+               .groupBy("triple").agg(F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT).checkpoint())
+    longer = HashFilter(triples, "triple")
 
     def grow(chosen: DataFrame, frontier: HashFilter, earlier: HashFilter | None) -> DataFrame:
         beside = [f"{side}_{end}" for side in ("left", "right") for end in ("low", "high")]
         counts = _counted(chosen, "phrase string, size int, n bigint, " + ", ".join(f"{c} bigint" for c in beside),
-                          count_phrases(frequent, frontier, earlier))
+                          count_phrases(frequent, longer, frontier, earlier))
         return counts.groupBy("lang", "phrase", "size").agg(
             F.sum("n").alias("n"), *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in beside]
         ).where(F.col("n") >= MIN_COUNT).checkpoint()
