@@ -210,8 +210,8 @@ def first_stops(decoded: DataFrame, places: DataFrame) -> DataFrame:
     ``places`` holds topic, partition and offset of all distinct records; those
     before the stopping one are counted.
     """
-    no_number = (is_accepted() & (F.col("kind") == "phone") & F.col("phone").isNotNull()
-                 & F.col("phone.phoneNumber").isNull())
+    no_number = (F.col("topic").isin(*UPDATE_TOPICS) & is_accepted() & (F.col("kind") == "phone")
+                 & F.col("phone").isNotNull() & F.col("phone.phoneNumber").isNull())
     stops = (decoded.withColumn("reason", F.coalesce("reason", F.when(no_number, "null_phone_number")))
              .where(F.col("reason").isNotNull()).groupBy("topic", "partition")
              .agg(F.min("offset").alias("first"), F.min_by("reason", "offset").alias("reason")))

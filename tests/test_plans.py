@@ -2,7 +2,8 @@
 
 import pytest
 
-from custlens.plans import logreports, metrics, profiles, shared, triage
+from custlens.operators import records
+from custlens.plans import common, logreports, metrics, profiles, shared, triage
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -35,3 +36,10 @@ def test_offset_reports_read_only_what_they_need(spark, small):
 def test_metric_filter_reaches_the_scan(spark, small):
     plan = _plan(metrics.metric_rollup(spark, small))
     assert "EqualTo(metric,streams_task_process_total)" in plan
+
+
+def test_filters_do_not_repeat_the_json_steps(spark, small):
+    letters = records.dead_letters(common.decoded(spark, small, keep=False))
+    plan = letters._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant_get" in plan
+    assert not any("variant_get" in line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter"))
