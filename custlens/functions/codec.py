@@ -68,7 +68,8 @@ def parse_text(text: Column) -> Column:
     return F.when(only, F.variant_get(listed, F.lit("$[0]"), "variant"))
 
 
-def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_columns(df: DataFrame, value_col: str = "value", default_kind: Column | None = None,
+                   use_time: bool = True) -> DataFrame:
     """Add decoded event columns for the binary JSON column ``value_col``.
 
     Adds ``reason`` (null when the value decodes), ``kind``, ``customer_id``,
@@ -79,6 +80,9 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     that is not an existing instant in ISO-8601 text). Rejected rows carry no kind or
     payload. Unknown fields are ignored and text is kept as written.
 
+    To read damaged records, ``default_kind`` stands in for a type tag that is
+    missing or unknown, and with ``use_time`` off the timestamp is ignored.
+
     The work is split into projections (parse once, find the kind, then read
     the JSON types, then decide) so each step runs once per row. The decision is
     taken inside an exploded list of one, which no later filter or column can be
@@ -95,7 +99,10 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
         _jtype(v, '$["$type"]').alias("_t_tag"),
         F.try_variant_get(v, '$["$type"]', "string").alias("_tag"))
     tag_kind = _kind_of_tag(F.substring_index(F.col("_tag"), ".", -1))
-    kinded = tagged.withColumn("_kind", F.when(F.col("_t_tag") == "STRING", tag_kind))
+    known_kind = F.when(F.col("_t_tag") == "STRING", tag_kind)
+    if default_kind is not None:
+        known_kind = F.coalesce(known_kind, default_kind)
+    kinded = tagged.withColumn("_kind", known_kind)
     kind = F.col("_kind")
 
     typed = kinded.select(
@@ -120,17 +127,18 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
             ok = ok & null_or_string(f"_t_{p}_{field}")
         return ok
 
-    t_ts = F.col("_t_ts")
+    t_ts = F.col("_t_ts") if use_time else F.lit(None).cast("string")
     ts_ok = t_ts.isNull() | (t_ts == "VOID") | (
         (t_ts == "STRING") & F.coalesce(F.col("_ts_text").rlike(ISO_INSTANT), F.lit(False))
         & F.try_to_timestamp(F.col("_ts_text")).isNotNull())
     # All three payloads are checked, also those of other kinds of event.
     shape_ok = null_or_string("_t_id") & ts_ok & reduce(and_, map(payload_ok, schemas.PAYLOADS))
+    untagged = F.col("_t_tag").isNull() | (F.col("_t_tag") != "STRING")
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("malformed_json"))
-        .when(~F.coalesce(F.col("_is_object"), F.lit(False)) | F.col("_t_tag").isNull()
-              | (F.col("_t_tag") != "STRING"), F.lit("missing_type"))
+        .when(~F.coalesce(F.col("_is_object"), F.lit(False)) | (kind.isNull() & untagged),
+              F.lit("missing_type"))
         .when(kind.isNull(), F.lit("unknown_type"))
         .when(~shape_ok, F.lit("bad_shape")))
     settled = F.struct("_v", "_ts_text", reason.alias("reason"), F.when(reason.isNull(), kind).alias("kind"))
@@ -149,7 +157,7 @@ def decode_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
         payload("name").alias("name"),
         payload("email").alias("email"),
         payload("phone").alias("phone"),
-        F.when(good & F.col("_ts_text").isNotNull(),
+        F.when(good & F.lit(use_time) & F.col("_ts_text").isNotNull(),
                F.try_to_timestamp(F.col("_ts_text"))).alias("payload_ts"),
         "reason",
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens import schemas
+from custlens.functions.text import folded
 from custlens.operators import history, ordering
 from custlens.operators.history import ATTRIBUTE_OF_KIND, ELEMENT_OF_ATTRIBUTE
 
@@ -172,8 +173,7 @@ def email_links(profiles: DataFrame) -> DataFrame:
     Addresses are compared without outer spaces and regardless of ASCII case. A
     key without a usable address keeps one row with the address ''.
     """
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    address = F.translate(F.trim(F.col("email")), upper, upper.lower())
+    address = folded(F.col("email"))
     return (profiles.select("customer_key", F.explode_outer("emails.element.email").alias("email"))
             .select(F.when(F.col("email").contains("@"), address).otherwise("").alias("address"),
                     "customer_key").distinct())

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import history, holdings, profiles, shared
+from custlens.operators import history, holdings, households, profiles, shared
 from custlens.plans import common, triage
 from custlens.plans.profiles import merged_with_snapshot, stored_profiles
 from custlens.session import run_folder
@@ -115,3 +115,9 @@ def phones_held_at_once(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers held each number at one time: 1 if it was only passed on."""
     known = merged_with_snapshot(spark, folder)
     return holdings.held_at_once(common.materialize(spark, holdings.phone_intervals(known)))
+
+
+def likely_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer keys with at least two phones or email addresses in common."""
+    held = households.contacts(merged_with_snapshot(spark, folder))
+    return households.likely_duplicates(common.materialize(spark, held))

@@ -11,7 +11,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.operators import records
+from custlens.operators import records, recovery
 from custlens.plans import common
 from custlens.session import run_folder
 from custlens.sources import sinks
@@ -148,3 +148,18 @@ def repartition_topics(spark: SparkSession, folder: str, partitions: int = 8,
     sinks.write_table(moved.select(*log.columns), path)
     return moved.select("topic", "source_partition", "source_offset", "partition", "offset",
                         "key", "timestamp")
+
+
+def dropped_record_recovery(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every dropped record, with its event where the topic and the value still tell it.
+
+    Recovered events are added to the log table ``<out_dir>/recovered``, in the places
+    of the dropped records, and places and reasons of the others to ``<out_dir>/lost``.
+    A rerun adds only what is not there yet.
+    """
+    out_dir = out_dir or run_folder(spark, "recovery")
+    found = common.materialize(spark, recovery.recover(common.log(spark, folder)))
+    sinks.append_new(recovery.as_log(found), f"{out_dir}/recovered", RECORD_ID)
+    sinks.append_new(found.where("not recovered").select(*RECORD_ID, "record_ts", "reason"),
+                     f"{out_dir}/lost", RECORD_ID)
+    return found.drop("record_ts")

@@ -120,6 +120,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key_cols: Sequence[str]) -> None:
+    """Add the rows of ``df`` whose keys the table at ``path`` does not hold yet."""
+    if exists(df.sparkSession, path):
+        known = df.sparkSession.read.schema(df.schema).parquet(path).select(*key_cols)
+        df = df.join(known, list(key_cols), "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def compact(spark: SparkSession, path: str, key_cols: Sequence[str], target: str,
             version: int = 0) -> DataFrame:
     """Write the latest row per key of the table at ``path`` to ``target`` as
