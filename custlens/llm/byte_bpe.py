@@ -20,6 +20,8 @@ from custlens.llm.vocabulary import (BYTE_LEVEL_SPLIT, Splitter, byte_characters
 
 # Encoded runs kept in a worker; the store is emptied when it is full.
 REMEMBERED_RUNS = 250_000
+# Longer runs, such as texts that cannot be cut at spaces, are not kept.
+LONGEST_REMEMBERED = 64
 # White space that the split pattern takes together although a space is in it.
 SPACE_INSIDE_RUN = regex.compile(r"\s\x20(?=\s|\Z)")
 
@@ -91,6 +93,7 @@ class ByteCodec:
         self.table = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.splitter = Splitter(BYTE_LEVEL_SPLIT, "isolated")
         self.known: dict[str, bytes] = {}
+        self.long_runs: list[str] = []
         # A pre-token that is itself in the vocabulary is that token, even where
         # no series of merges leads to it.
         words = [t.decode() for t in tokens if _is_text(t)]
@@ -102,6 +105,7 @@ class ByteCodec:
         if len(self.known) + len(runs) > REMEMBERED_RUNS:
             self.known.clear()
         fresh = list(runs - self.known.keys())
+        self.long_runs = [run for run in fresh if len(run) > LONGEST_REMEMBERED]
         pieces = []
         for run in fresh:
             found = (run,) if run[1:].isalpha() and run[0] == " " else self.splitter.split(run)
@@ -129,8 +133,12 @@ class ByteCodec:
                 first, *others = text.split(" ")
                 runs.append([first, *[" " + run for run in others]])
         self.learn(set().union(*runs))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) - 1
-                for found in runs]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) - 1
+               for found in runs]
+        for run in self.long_runs:
+            del self.known[run]
+        self.long_runs.clear()
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""

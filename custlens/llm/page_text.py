@@ -22,8 +22,10 @@ from custlens.llm.rows import map_texts
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
+    # An element that its own tag closes holds nothing.
+    r"""|<(?:script|style|noscript|template|textarea|select|svg|iframe)(?=[\s/])(?:"[^"]*"|'[^']*'|[^'"<>])*+(?<=/)>"""
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>"""
+    r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'"<>])*+)>"""
     r"""|(?P<text>[^<]+|<)""", re.I | re.S)
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 

@@ -20,11 +20,11 @@ from custlens.llm.rows import map_texts
 
 PASSAGE_WORDS = 64
 HIDDEN = 16
-# The labelled documents used for fitting, and the passages taken from each,
-# evenly spread over its text. They bound what the driver holds while it fits.
-# Scoring reads every passage of every document.
+# The labelled documents used for fitting, and the stretches that a longer document's
+# passages are averaged to. They bound what the driver holds while it fits.
+# Scoring reads every passage of every document by itself.
 FITTING_DOCUMENTS = 6000
-FITTING_PASSAGES = 64
+FITTING_STRETCHES = 64
 
 
 def _byte_classes() -> np.ndarray:
@@ -70,6 +70,14 @@ def passage_features(text: str) -> np.ndarray:
     return out
 
 
+def condense(bag: np.ndarray, most: int = FITTING_STRETCHES) -> np.ndarray:
+    """A document's passages, or the means of ``most`` even stretches if it has more."""
+    if len(bag) <= most:
+        return bag
+    starts = np.arange(most) * len(bag) // most
+    return np.add.reduceat(bag, starts) / np.diff(starts, append=len(bag))[:, None].astype(bag.dtype)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -160,7 +168,8 @@ def fit_on_table(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
                  most: int = FITTING_DOCUMENTS) -> PassageAttention:
     """Fit the model on at most ``most`` labelled documents, chosen by a hash of their id.
 
-    Labels without a document, null labels and null ids are left out.
+    Labels without a document, null labels and null ids are left out. Without any
+    labelled document the model knows nothing and scores every text 0.5.
     """
     chosen = (labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull())
               .groupBy(F.col(id_column).alias("__id")).agg(F.max(label_column).alias("__label"))
@@ -171,16 +180,16 @@ def fit_on_table(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
 
     def start():
         def work(texts: list[str]) -> list:
-            bags = [passage_features(text) for text in texts]
-            return [[pickle.dumps(b[np.linspace(0, len(b) - 1, min(len(b), FITTING_PASSAGES))
-                                    .astype(int)]) for b in bags]]
+            return [[pickle.dumps(condense(passage_features(text))) for text in texts]]
 
         return work
 
     rows = map_texts(sample, ["__id", "__label"], "__text_of",
                      StructType([StructField("bag", BinaryType())]), start).collect()
     if not rows:
-        raise ValueError("no labelled documents to fit the model on")
+        model = PassageAttention(np.zeros(FEATURES), np.ones(FEATURES))
+        model.weights["score"][:] = 0
+        return model
     rows.sort(key=lambda row: (row["__id"], row["bag"]))
     return fit([pickle.loads(row["bag"]) for row in rows],
                np.array([float(row["__label"]) for row in rows]))

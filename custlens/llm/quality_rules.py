@@ -18,7 +18,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 # Shares judged by adaptive thresholds: numerator, denominator, and the least
-# distance from the upper quartile at which a text counts as an outlier. The
+# distance from the median at which a text counts as an outlier. The
 # distance keeps texts of very even sources from failing on one odd word.
 SHARES = {
     "symbol_share": ("n_symbols", "word_chars", 0.05),
@@ -26,11 +26,12 @@ SHARES = {
     "bang_share": ("n_bangs", "n_words", 0.30),
     "echo_share": ("n_echoes", "n_words", 0.20),
 }
-# A text is an outlier beyond the upper quartile plus this many times the
-# distance between the quartiles.
-SPREAD = 6.0
-# A source with fewer texts takes the thresholds of its language.
-MIN_GROUP = 200
+# A text is an outlier beyond the median plus this many times the distance from the
+# lower quartile to the median. Bad texts cannot lift either until they are half of a group.
+SPREAD = 12.0
+# The number of texts at which a source's own limits weigh as much as those of its
+# language. They weigh more with every text above it and less with every one below.
+EVEN_WEIGHT = 50
 
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
            "n_capitals", "n_bangs", "n_echoes"]
@@ -89,7 +90,7 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
 
     Each group's distribution is held in quantile sketches of fixed size. They
     are merged from sources to languages, so the texts are aggregated once and a
-    small source borrows the limits of its language.
+    small source leans on the limits of its language.
     """
     sketches = measured.where("not base_failed").groupBy(language, source).agg(
         F.count(F.lit(1)).alias("texts"),
@@ -100,9 +101,14 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
     joined = sketches.join(by_language, F.col(language).eqNullSafe(F.col("__language")))
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("texts") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(SPREAD * (high - low), F.lit(SHARES[name][2]))
+        squared = F.col("texts") * F.col("texts").cast("double")
+        own_weight = squared / (squared + F.lit(EVEN_WEIGHT ** 2))
+
+        def of(sketch: str) -> Column:
+            low, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+            return median + F.greatest(SPREAD * (median - low), F.lit(SHARES[name][2]))
+
+        return own_weight * of(name) + (1 - own_weight) * of(f"{name}_all")
 
     return joined.select("__language", F.col(source).alias("__source"),
                          *[limit(name).alias(f"max_{name}") for name in SHARES])
