@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.llm.sizes import broadcast_if_small
+from custlens.llm.sizes import broadcast_if_small, without
 
 WINDOW = 10
 # Words of a window that must be plain; lists of names or numbers match anything.
@@ -123,6 +123,17 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_column: str = "doc
             .agg(F.max("__share").alias("share")))
 
 
+def keep_clean(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Different texts without an id, or with the same one, are judged apart.
+    """
+    keyed = df.withColumn("__key", F.struct(F.col(id_column), F.xxhash64(text_column)))
+    found = find_contaminated(keyed, benchmark, "__key", text_column).select("__key").checkpoint()
+    return without(keyed, found, ["__key"]).drop("__key")
+
+
 def _anchored(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """Windows of the texts around anchor words: (__id, __version, window, place).
 

@@ -182,12 +182,15 @@ def remove_duplicate_lines(df: DataFrame, id_column: str = "doc_id",
     """The documents without their duplicate lines.
 
     All columns and rows stay; a document whose lines all go has an empty text.
+    Different texts without an id, or with the same one, are documents of their own.
     """
-    dropped = (find_duplicate_lines(df, id_column, text_column)
-               .groupBy(F.col(id_column).alias("__id")).agg(F.collect_set("line").alias("__dropped")))
+    keyed = df.withColumn("__key", F.struct(
+        F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column)))
+    dropped = (find_duplicate_lines(keyed, "__key", text_column)
+               .groupBy(F.col("__key").alias("__holder")).agg(F.collect_set("line").alias("__dropped")))
     lines = F.split(F.col(text_column), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__dropped"))
     text = F.when(F.col("__dropped").isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (df.join(dropped, df[id_column].eqNullSafe(dropped["__id"]), "left")
+    return (keyed.join(dropped, F.col("__key") == F.col("__holder"), "left")
             .withColumn(text_column, text).select(*df.columns))
