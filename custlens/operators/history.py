@@ -52,7 +52,8 @@ def versions(merged: DataFrame, order: str = "arrival") -> DataFrame:
     else:
         raise ValueError(f"unknown history order: {order}")
     out = ordering.sequence(ev, ["customer_key", "attribute"], order_cols, block,
-                            number_col="version", next_cols=["start", "seq"])
+                            number_col="version", next_cols=["start", "seq"],
+                            large=ordering.large_groups(ev, ["customer_key", "attribute"]))
     return out.withColumnRenamed("next_start", "end")
 
 

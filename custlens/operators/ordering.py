@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Default block sizes: 65,536 offsets, or one minute of record time.
 OFFSET_BLOCK = 1 << 16
 MINUTE_MS = 60_000
+# Rows of one group that a single task sorts with ease.
+ROWS_PER_TASK = 1_000_000
 
 
 def offset_block(offset: Column | str, size: int = OFFSET_BLOCK) -> Column:
@@ -55,12 +57,26 @@ def running_max(df: DataFrame, group_cols: Sequence[str], order_col: str,
     return out.withColumn(out_col, F.greatest("_in", "_carry")).drop("_blk", "_in", "_carry")
 
 
+def large_groups(df: DataFrame, group_cols: Sequence[str], most: int | None = None) -> DataFrame:
+    """Groups of more than ``most`` rows, by default ``ROWS_PER_TASK``.
+
+    They are at most one for every ``most`` rows of the table, so their list is small.
+    """
+    return (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > (ROWS_PER_TASK if most is None else most)).select(*group_cols))
+
+
 def sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
              block: Column, number_col: str | None = None,
              prev_cols: Sequence[str] = (), next_cols: Sequence[str] = (),
-             prefix_prev: str = "prev_", prefix_next: str = "next_") -> DataFrame:
+             prefix_prev: str = "prev_", prefix_next: str = "next_",
+             large: DataFrame | None = None) -> DataFrame:
     """Number rows 1, 2, ... per group in order, and fetch neighbour values.
 
+    Every group is split into blocks, or only those that ``large`` lists (see
+    ``large_groups``): where most groups are small, their blocks would be about
+    as many as their rows.
+
     ``block`` must be non-decreasing along ``order_cols`` within a group
     and must not be null; group columns must not be null. ``prev_cols`` and
     ``next_cols`` name columns whose values on the previous and next row are
@@ -70,7 +86,12 @@ def sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
     group_cols = list(group_cols)
     keys = [*group_cols, "_blk"]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    df = df.withColumn("_blk", block).withColumn("_rn", F.row_number().over(w))
+    if large is None:
+        df = df.withColumn("_blk", block)
+    else:
+        listed = F.broadcast(large.select(*group_cols, F.lit(True).alias("_large")))
+        df = df.join(listed, group_cols, "left").withColumn("_blk", F.when(F.col("_large"), block)).drop("_large")
+    df = df.withColumn("_rn", F.row_number().over(w))
     for c in prev_cols:
         df = df.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for c in next_cols:
@@ -81,7 +102,8 @@ def sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
         aggs.append(F.max_by(F.struct(*prev_cols), "_rn").alias("_last"))
     if next_cols:
         aggs.append(F.min_by(F.struct(*next_cols), "_rn").alias("_first"))
-    blocks = df.groupBy(*keys).agg(*aggs)
+    split = df if large is None else df.where(F.col("_blk").isNotNull())
+    blocks = split.groupBy(*keys).agg(*aggs)
 
     wb = Window.partitionBy(*group_cols).orderBy("_blk")
     sel = [*keys, "_n",
@@ -93,9 +115,11 @@ def sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
         sel.append(F.lead("_first").over(wb).alias("_next_first"))
     summary = blocks.select(*sel)
 
-    out = df.join(summary, keys, "inner")
+    # Rows of groups left whole have no block to look up.
+    out = df.join(summary, keys, "inner" if large is None else "left")
     if number_col:
-        out = out.withColumn(number_col, (F.col("_base") + F.col("_rn")).cast("bigint"))
+        base = F.coalesce("_base", F.lit(0))
+        out = out.withColumn(number_col, (base + F.col("_rn")).cast("bigint"))
     for c in prev_cols:
         out = out.withColumn(prefix_prev + c, F.when(F.col("_rn") == 1, F.col("_prev_last")[c])
                              .otherwise(F.col(f"_lag_{c}")))

@@ -80,17 +80,20 @@ def merge_updates(decoded: DataFrame, topics=UPDATE_TOPICS) -> DataFrame:
 
     ``seq`` counts 1, 2, ... per ``customer_key`` in ``(stream_ts, topic,
     offset)`` order; ``ts`` is the record time at millisecond precision (the
-    payload time is discarded). The numbering works on minute blocks of
-    ``stream_ts``, so a key holding a large share of the log is not sorted by
-    one task.
+    payload time is discarded). Keys with very many events are numbered in
+    minute blocks of ``stream_ts``, so a key holding a large share of the log is
+    not sorted by one task.
     """
-    d = with_stream_ts(select_topics(decoded, topics))
+    chosen = select_topics(decoded, topics)
+    keys = chosen.where(is_accepted()).select(F.col("key_text").alias("customer_key"))
+    d = with_stream_ts(chosen)
     accepted = d.where(is_accepted()).select(
         F.col("key_text").alias("customer_key"), *RECORD_ID,
         F.date_trunc("millisecond", "record_ts").alias("ts"), "stream_ts", *EVENT_COLUMNS)
     numbered = ordering.sequence(
         accepted, ["customer_key"], [F.col("stream_ts"), F.col("topic"), F.col("offset")],
-        block=ordering.time_block("stream_ts"), number_col="seq")
+        block=ordering.time_block("stream_ts"), number_col="seq",
+        large=ordering.large_groups(keys, ["customer_key"]))
     return numbered.select("customer_key", "seq", *RECORD_ID, "ts", "stream_ts", *EVENT_COLUMNS)
 
 

@@ -14,7 +14,8 @@ from custlens.operators import ordering, records
 from custlens.plans import common, ingest, logreports, metrics, profiles, shared, triage
 
 
-def test_sequence_matches_plain_windows_on_a_skewed_group(spark):
+@pytest.mark.parametrize("most", [None, 0, 500, 5000])
+def test_sequence_matches_plain_windows_on_a_skewed_group(spark, most):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -22,7 +23,8 @@ def test_sequence_matches_plain_windows_on_a_skewed_group(spark):
         rows.append((key, rng.randrange(0, 10_000_000), i))
     df = spark.createDataFrame(rows, "key string, t long, id long")
     got = ordering.sequence(df, ["key"], [F.col("t"), F.col("id")], F.floor(F.col("t") / 50_000),
-                            number_col="n", prev_cols=["id"], next_cols=["t"])
+                            number_col="n", prev_cols=["id"], next_cols=["t"],
+                            large=None if most is None else ordering.large_groups(df, ["key"], most))
     w = Window.partitionBy("key").orderBy("t", "id")
     want = df.select("key", "t", "id", F.row_number().over(w).alias("n"),
                      F.lag("id").over(w).alias("prev_id"), F.lead("t").over(w).alias("next_t"))
