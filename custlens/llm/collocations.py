@@ -3,9 +3,10 @@
 A phrase scores how much more often its two parts stand together than chance would
 have it, at the cut where that is least. No phrase occurs more often than its first
 or last word, so neither word may be so frequent that the score is out of reach.
-That bound orders the search: phrases between rarer words are counted first, and the
-rest only for languages in which they could still enter the list. Phrases grow from
-words, pairs and triples that are frequent enough themselves.
+That bound orders the search: phrases at the rarest words are counted first, and the
+rest only for languages in which they could still enter the list. The best phrases lie
+between rare words, so what is counted at first hardly grows with the corpus. Phrases
+grow from words, pairs and triples that are frequent enough themselves.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ NO_LANGUAGE = "und"
 CHANCE = 1000
 # Phrases that cannot score ten times that are left for the second round.
 FIRST_BOUND = 10 * CHANCE
+# So are those at words beyond the rarest ones, which occur so often together.
+FIRST_OCCURRENCES = 8_000_000
 # Characters of one language counted together before counts leave a worker.
 CHARACTERS_PER_COUNT = 2_500_000
 # Bits of a filter for each of its entries, and at most. A full filter lets more
@@ -99,44 +102,60 @@ def count_words(words: Words) -> dict[str, object]:
     return {"word": found.view(np.int64), "n": counts}
 
 
-def count_pairs(frequent: HashFilter) -> Callable[[Words], dict]:
-    """Counts of pairs of frequent words."""
+class Links:
+    """Which neighbouring words can be in a frequent phrase at a word of the frontier.
+
+    Only pairs with a word of the frontier are counted; others need frequent words alone.
+    """
+
+    def __init__(self, words: HashFilter, frontier: HashFilter, pairs: HashFilter | None = None):
+        self.words, self.frontier, self.pairs = words, frontier, pairs
+
+    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For every word, whether it is linked to the next and whether it is in the frontier."""
+        known, near = self.words(words.hashes), self.frontier(words.hashes)
+        linked = words.joined & known & _ahead(known, 1)
+        if self.pairs is not None:
+            linked &= self.pairs(_grown(words.hashes, _ahead(words.hashes, 1))) | ~(near | _ahead(near, 1))
+        return linked, near
+
+
+def count_pairs(links: Links) -> Callable[[Words], dict]:
+    """Counts of pairs of frequent words, one of them in the frontier."""
     def count(words: Words) -> dict[str, object]:
-        known = frequent(words.hashes)
-        at = np.flatnonzero(words.joined & known & _ahead(known, 1))
-        pairs, counts = np.unique(_grown(words.hashes[at], words.hashes[np.minimum(at + 1, len(known) - 1)]),
-                                  return_counts=True)
+        linked, near = links(words)
+        at = linked & (near | _ahead(near, 1))
+        pairs, counts = np.unique(_grown(words.hashes[at], _ahead(words.hashes, 1)[at]), return_counts=True)
         return {"pair": pairs.view(np.int64), "n": counts}
 
     return count
 
 
-def count_triples(pairs: HashFilter) -> Callable[[Words], dict]:
-    """Counts of three words in a row that form two frequent pairs."""
+def count_triples(links: Links) -> Callable[[Words], dict]:
+    """Counts of three linked words that begin or end with a word of the frontier."""
     def count(words: Words) -> dict[str, object]:
-        two = _grown(words.hashes, _ahead(words.hashes, 1))
-        linked = words.joined & pairs(two)
-        at = linked & _ahead(linked, 1)
-        triples, counts = np.unique(_grown(two[at], _ahead(words.hashes, 2)[at]), return_counts=True)
+        linked, near = links(words)
+        at = linked & _ahead(linked, 1) & (near | _ahead(near, 2))
+        two = _grown(words.hashes[at], _ahead(words.hashes, 1)[at])
+        triples, counts = np.unique(_grown(two, _ahead(words.hashes, 2)[at]), return_counts=True)
         return {"triple": triples.view(np.int64), "n": counts}
 
     return count
 
 
-def count_phrases(pairs: HashFilter, triples: HashFilter, frontier: HashFilter, earlier: HashFilter | None) -> Callable[[Words], dict]:
+def count_phrases(links: Links, triples: HashFilter, earlier: HashFilter | None) -> Callable[[Words], dict]:
     """Counts of phrases that begin or end with a word of the frontier.
 
-    All pairs and triples in them are frequent. Those of an earlier frontier are left out. The
-    neighbours on either side are told by their least and greatest hash, 0 for none.
+    All counted pairs and triples in them are frequent. Those of an earlier frontier are left out.
+    The neighbours on either side are told by their least and greatest hash, 0 for none.
     """
     def count(words: Words) -> dict[str, list]:
         result: dict[str, list] = defaultdict(list)
         after = _ahead(words.hashes, 1)
-        linked = words.joined & pairs(_grown(words.hashes, after))
+        linked, near = links(words)
         left = np.where(np.append(False, words.joined[:-1])[:len(after)], np.append(0, words.hashes[:-1])[:len(after)]
                         .astype(np.uint64), np.uint64(0))
         right = np.where(words.joined, after, np.uint64(0))
-        near = frontier(words.hashes)
         done = np.zeros(len(near), bool) if earlier is None else earlier(words.hashes)
         hashes, whole = words.hashes, np.ones(len(near), bool)
         for size in range(1, MOST_WORDS + 1):
@@ -144,7 +163,7 @@ def count_phrases(pairs: HashFilter, triples: HashFilter, frontier: HashFilter,
                 hashes = _grown(hashes, _ahead(words.hashes, size - 1))
                 whole = whole & _ahead(linked, size - 2)
             if size == 3:
-                threes = whole = whole & triples(hashes)
+                threes = whole = whole & (triples(hashes) | ~(near | _ahead(near, 2)))
             elif size > 3:
                 whole = whole & _ahead(threes, size - 3)
             last = size - 1
@@ -232,6 +251,19 @@ def _best(phrases: DataFrame, totals: DataFrame) -> DataFrame:
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
+def _rare_words(seeds: DataFrame) -> DataFrame:
+    """How often a word may occur in each language to be among the rarest: (lang, most).
+
+    Words are taken by steps of their frequency, so a language has a few hundred rows.
+    """
+    steps = (seeds.groupBy("lang", F.floor(8 * F.log2("f")).alias("step"))
+             .agg(F.sum("f").alias("occurrences"), F.max("f").alias("highest")))
+    upto = Window.partitionBy("lang").orderBy("step")
+    return (steps.withColumn("occurrences", F.sum("occurrences").over(upto))
+            .groupBy("lang").agg(F.coalesce(F.max(F.when(F.col("occurrences") <= FIRST_OCCURRENCES, F.col("highest"))),
+                                            F.min("highest")).alias("most")))
+
+
 def find_collocations(df: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """The 2000 best phrases of each language: (lang, rank, phrase, a, l, r, n, score).
 
@@ -250,28 +282,31 @@ def find_collocations(df: DataFrame, text_column: str = "text", language_column:
              .groupBy("lang", "word").agg(F.sum("n").alias("f")).checkpoint())
     totals = words.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint()
     seeds = words.where(F.col("f") >= MIN_COUNT).join(broadcast_if_small(totals), "lang")
-    pairs = (_counted(texts, "pair bigint, n bigint", count_pairs(HashFilter(seeds, "word")))
-             .groupBy("pair").agg(F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT).checkpoint())
-    frequent = HashFilter(pairs, "pair")
-    triples = (_counted(texts, "triple bigint, n bigint", count_triples(frequent))
-               .groupBy("triple").agg(F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT).checkpoint())
-    longer = HashFilter(triples, "triple")
+    frequent = HashFilter(seeds, "word")
 
     def grow(chosen: DataFrame, frontier: HashFilter, earlier: HashFilter | None) -> DataFrame:
+        def often(name: str, count: Callable[[Words], dict]) -> HashFilter:
+            counts = _counted(chosen, f"{name} bigint, n bigint", count).groupBy(name).agg(F.sum("n").alias("f"))
+            return HashFilter(counts.where(F.col("f") >= MIN_COUNT).checkpoint(), name)
+
+        links = Links(frequent, frontier, often("pair", count_pairs(Links(frequent, frontier))))
+        triples = often("triple", count_triples(links))
         beside = [f"{side}_{end}" for side in ("left", "right") for end in ("low", "high")]
         counts = _counted(chosen, "phrase string, size int, n bigint, " + ", ".join(f"{c} bigint" for c in beside),
-                          count_phrases(frequent, longer, frontier, earlier))
+                          count_phrases(links, triples, earlier))
         return counts.groupBy("lang", "phrase", "size").agg(
             F.sum("n").alias("n"), *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in beside]
         ).where(F.col("n") >= MIN_COUNT).checkpoint()
 
     # What a phrase that begins or ends with the word can score at most.
     bound = F.expr(f"cast({CHANCE} as decimal(19)) * cast(n as decimal(18)) / f")
-    near = HashFilter(seeds.where(bound >= FIRST_BOUND), "word")
+    seeds = (seeds.join(broadcast_if_small(_rare_words(seeds)), "lang")
+             .withColumn("first", (bound >= FIRST_BOUND) & (F.col("f") <= F.col("most"))).checkpoint())
+    near = HashFilter(seeds.where("first"), "word")
     phrases = grow(texts, near, None)
     best = _best(phrases, totals).checkpoint()
     settled = best.where(F.col("rank") == TOP).select("lang", F.col("score").alias("least"))
-    open_seeds = (seeds.where(bound < FIRST_BOUND).join(broadcast_if_small(settled), "lang", "left")
+    open_seeds = (seeds.where("not first").join(broadcast_if_small(settled), "lang", "left")
                   .where(F.col("least").isNull() | (bound >= F.col("least"))).checkpoint())
     if open_seeds.isEmpty():
         return best

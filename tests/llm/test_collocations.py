@@ -58,3 +58,33 @@ def test_lists_by_brute_force(spark, rows, top, first_bound, monkeypatch):
 
 def test_no_rows(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_counts_phrases_at_the_rarest_words_first(spark, monkeypatch):
+    """Phrases of common words are not counted where rarer ones fill the list."""
+    monkeypatch.setattr(collocations, "TOP", 3)
+    monkeypatch.setattr(collocations, "FIRST_OCCURRENCES", 1500)
+    counted, count = [], collocations._counted
+
+    def noted(texts, schema, work):
+        rows = count(texts, schema, work)
+        if schema.startswith("phrase"):
+            counted.extend(row.phrase for row in rows.select("phrase").distinct().collect())
+        return rows
+
+    monkeypatch.setattr(collocations, "_counted", noted)
+    random.seed(5)
+    common = [" ".join(random.choices(["of", "the", "a", "to"], k=20)) for _ in range(500)]
+    rare = [f"{x}1 {x}2" for x in "pqrst" for _ in range(110 + ord(x))]
+    rows = [("en", text) for text in common + rare]
+    found = collocations.find_collocations(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(rows, 100, 3))
+    assert "p1 p2" in counted and "of the" not in counted
+
+
+@pytest.mark.parametrize("occurrences", [1, 5000, 20_000])
+def test_lists_do_not_depend_on_what_is_counted_first(spark, rows, occurrences, monkeypatch):
+    monkeypatch.setattr(collocations, "TOP", 12)
+    monkeypatch.setattr(collocations, "FIRST_OCCURRENCES", occurrences)
+    df = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, collocations.find_collocations(df).collect())) == sorted(brute_force(rows, 100, 12))
