@@ -26,7 +26,8 @@ MIN_SIMILARITY = 0.8
 # A pair at the least similarity shares no band once in about 3000 times.
 BANDS, ROWS = 20, 5
 COMPONENTS = BANDS * ROWS
-# Texts of a family that all others with the same rare shingle are compared with.
+# Texts of a group with the same rare shingle that all others are compared with at
+# first; each further round takes twice as many, until the group holds no open pair.
 CENTRES = 4
 
 
@@ -117,8 +118,8 @@ def candidates(signed: DataFrame) -> DataFrame:
 
     Within a band's group every text is compared with one hub, not with all
     others. The hub is the text whose groups are largest: among edited copies
-    that is the one most like all the others. Texts unlike their hub are left to
-    ``prefix_pairs``. Texts that also share the next
+    that is the one most like all the others. ``remaining_links`` finds every link of
+    texts unlike their hub. Texts that also share the next
     band form a smaller group with a hub of its own, for families that differ
     from the group's main one.
     """
@@ -156,15 +157,13 @@ def unsettled(compared: DataFrame) -> DataFrame:
             .groupBy(F.col("a").alias("content")).agg(F.max(~F.col("linked")).alias("stray")))
 
 
-def prefix_pairs(shingled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with a stray that can be near-duplicates, linear in the texts.
+def prefix_entries(shingled: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rare shingles by which texts can be near-duplicates of a stray.
 
     ``texts`` are (content, stray, component); texts of one component are
     connected already. With all shingles in one order, rarest first, two sets
     that overlap enough share one among the first fifth of each. What a whole
-    family has in common comes last in that order. Of the texts that share a
-    shingle, every one is compared with the same few; where only two or three do,
-    as with the edits that a pair of copies has in common, those are all pairs.
+    family has in common comes last in that order.
     """
     def first(part: float) -> Column:
         return F.floor(F.col("size") * part + 1e-6).cast("int") + 1
@@ -182,18 +181,49 @@ def prefix_pairs(shingled: DataFrame, texts: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "open"))).alias("held"))
               .withColumn("alone", F.col("size") - F.size("held")))
     wide = F.greatest(first(1 - MIN_SIMILARITY) - F.col("alone"), F.lit(0))
-    keys = (ranked.select("content", "stray", "component", "size", "alone",
+    return (ranked.select("content", "stray", "component", "size", "alone",
                           F.explode(F.slice("held", F.lit(1), wide)).alias("entry"))
             .where("entry.open")
             .select("content", "stray", "component", "size", F.col("entry.shingle").alias("shingle"))).checkpoint()
-    drawn = Window.partitionBy("shingle").orderBy(F.xxhash64("content"), "content")
-    centres = keys.withColumn("draw", F.row_number().over(drawn)).where(F.col("draw") <= CENTRES)
+
+
+def remaining_links(shingled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all near-duplicates with a stray among ``texts``.
+
+    Of the texts that share a rare shingle, all are compared with the same few, which
+    then have met everyone and leave the group. Texts that have become connected need
+    no comparison, so large families take few rounds. A group is done when all its
+    texts are connected or compared.
+    """
+    keys, centres, links = prefix_entries(shingled, texts), CENTRES, None
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("content"), "content")
     size, other = F.col("s.size"), F.col("l.size")
-    return (keys.alias("s").join(centres.alias("l"), F.col("s.shingle") == F.col("l.shingle"))
-            .where((F.col("s.stray") | F.col("l.stray")) & (F.col("s.component") != F.col("l.component"))
-                   & (F.least(size, other) >= MIN_SIMILARITY * F.greatest(size, other) - 1e-6))
-            .select(F.least("s.content", "l.content").alias("a"), F.greatest("s.content", "l.content").alias("b"))
-            .distinct())
+    while True:
+        groups = (keys.groupBy("shingle")
+                  .agg((F.max("stray") & (F.min("component") != F.max("component"))).alias("open")).where("open"))
+        drawn = (keys.join(groups.select("shingle"), "shingle", "left_semi")
+                 .withColumn("draw", F.row_number().over(order)).checkpoint())
+        if drawn.isEmpty():
+            return texts.select(F.col("content").alias("a"), F.col("content").alias("b")).limit(0) if links is None else links
+        pairs = (drawn.alias("s").join(drawn.where(F.col("draw") <= centres).alias("l"),
+                                       F.col("s.shingle") == F.col("l.shingle"))
+                 .where((F.col("l.draw") < F.col("s.draw")) & (F.col("s.stray") | F.col("l.stray"))
+                        & (F.col("s.component") != F.col("l.component"))
+                        & (F.least(size, other) >= MIN_SIMILARITY * F.greatest(size, other) - 1e-6))
+                 .select(F.col("s.content").alias("a"), F.col("l.content").alias("b"),
+                         F.col("s.component").alias("of_a"), F.col("l.component").alias("of_b"))
+                 .distinct().checkpoint())
+        ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
+        linked = compare(pairs.select("a", "b").distinct(),
+                         shingled.join(broadcast_if_small(ends), "content", "left_semi")).where("linked")
+        found = pairs.join(linked.select("a", "b"), ["a", "b"]).checkpoint()
+        keys = drawn.where(F.col("draw") > centres).drop("draw")
+        if not found.isEmpty():
+            links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
+            joined = connected(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+            keys = (keys.join(broadcast_if_small(joined.toDF("component", "name")), "component", "left")
+                    .withColumn("component", F.coalesce("name", "component")).drop("name"))
+        centres *= 2
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -268,9 +298,9 @@ def find_near_duplicates(df: DataFrame, id_column: str = "doc_id",
     open_texts = (unsettled(compared).join(names, F.col("content") == F.col("node"), "left")
                   .select("content", "stray", F.coalesce("component", "content").alias("component"))
                   .checkpoint())
-    more = prefix_pairs(shingled(sources.join(open_texts, "content", "left_semi")), open_texts).checkpoint()
-    ends = more.select("a").union(more.select("b")).distinct().withColumnRenamed("a", "content")
-    found = compare(more, shingled(sources.join(ends, "content", "left_semi"))).where("linked").select("a", "b")
+    # Read in every round, so their shingles are written once.
+    sets = stored(shingled(sources.join(open_texts, "content", "left_semi")), "shingles")
+    found = remaining_links(sets, open_texts)
     found = stored(found, "found")
     if not found.isEmpty():
         names = connected(stored(links.union(found), "links"))

@@ -211,3 +211,17 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small):
         assert docs.columns == columns and 0 < docs.count() <= before
         before = docs.count()
     assert corpus_pipeline.run(spark, small).count() == before
+
+
+def test_near_duplicates_link_where_many_unlike_texts_share_every_shingle(spark):
+    """Every shingle is in dozens of texts, but each text is like one other alone."""
+    random.seed(3)
+    sets = []
+    for _ in range(100):
+        both = random.sample(range(60), 20)
+        sets += [both[:19], both[1:]]
+    names = [bytes([i]) for i in range(len(sets))]
+    shingled = spark.createDataFrame(list(zip(names, sets)), "content binary, shingles array<bigint>")
+    texts = spark.createDataFrame([(n, True, n) for n in names], "content binary, stray boolean, component binary")
+    found = near_duplicates.remaining_links(shingled, texts).collect()
+    assert {frozenset((r.a[0], r.b[0])) for r in found} == {frozenset((i, i + 1)) for i in range(0, 200, 2)}
