@@ -14,6 +14,19 @@ from custlens.functions.text import folded
 from custlens.sources.log import utf8_text
 
 
+# Ids that every task can hold; with more, the tables are sorted by customer instead.
+MOST_HELD_IDS = 500_000
+
+
+def held_if_few(ids: DataFrame) -> DataFrame:
+    """The ids with a hint to hold them in every task, if they are few enough.
+
+    Then no table is sorted by customer, which would gather all rows of a
+    customer with a large share of the log in one task.
+    """
+    return F.broadcast(ids) if ids.limit(MOST_HELD_IDS + 1).count() <= MOST_HELD_IDS else ids
+
+
 def ids_to_erase(ids: DataFrame) -> DataFrame:
     """Distinct ids of a table's only column as they are compared; blank ones name nobody."""
     return (ids.select(folded(F.col(ids.columns[0]).cast("string")).alias("customer_id"))

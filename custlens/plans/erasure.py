@@ -25,6 +25,7 @@ def customer_erasure(spark: SparkSession, folder: str, ids: DataFrame | None = N
     log = common.log(spark, folder)
     wanted = common.materialize(
         spark, erasure.ids_to_erase(erasure.deleted_keys(log) if ids is None else ids))
+    known = erasure.held_if_few(wanted)
     # For each table: what names its customers, what tells its rows apart, and its count.
     parts = {
         "update_log": ([utf8_text("key"), erasure.json_customer(utf8_text("value"))],
@@ -35,7 +36,7 @@ def customer_erasure(spark: SparkSession, folder: str, ids: DataFrame | None = N
     report = wanted
     for name, (named, row_id, count) in parts.items():
         table = common.table(spark, folder, name)
-        sinks.write_table(erasure.remaining_rows(table, named, wanted), table_path(out_dir, name))
-        removed = erasure.removed_rows(table, named, row_id, wanted, count)
+        sinks.write_table(erasure.remaining_rows(table, named, known), table_path(out_dir, name))
+        removed = erasure.removed_rows(table, named, row_id, known, count)
         report = report.join(removed, "customer_id", "left")
     return report.na.fill(0)

@@ -136,3 +136,18 @@ def test_task_load_across_batches_and_a_restart(spark, small, workdir, reverse):
     found = streams.task_load_by_minute(spark, folder, work=workdir, max_files_per_trigger=1).collect()
     assert 0 < part and len(found) == len(want)
     assert {(r[0], r[1]): tuple(r[2:]) for r in found} == want
+
+
+def test_erasure_does_not_gather_a_table_by_customer(spark):
+    from custlens.operators import erasure as steps
+
+    table = spark.range(10).selectExpr("cast(id as string) AS customer", "id AS n").checkpoint()
+    ids = spark.createDataFrame([("3",)], "customer_id string").checkpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = steps.remaining_rows(table, [table["customer"]], steps.held_if_few(ids))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["n"] for r in left.collect()) == [0, 1, 2, 4, 5, 6, 7, 8, 9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
