@@ -117,3 +117,17 @@ def test_versioned_table_keeps_the_latest_row_per_key(spark, workdir):
     assert got == {"a": 3, "b": 1}
     compacted = sinks.compact(spark, t, ["k"], f"{workdir}/compacted")
     assert {r["k"]: r["v"] for r in compacted.collect()} == got
+
+
+def test_large_results_of_one_customer_are_built_in_blocks(spark, monkeypatch):
+    """The blocks that share out long changelogs and alert lists do not change them."""
+    merged, hist = _fold(spark)
+    pairs = spark.createDataFrame([("1", f"c{i}", at(10, i), 1) for i in range(7)],
+                                  "phone string, customer_id string, first_start timestamp, held_versions bigint")
+    whole = sorted(map(str, profiles.profile_changelog(merged, hist).collect()))
+    monkeypatch.setattr(profiles, "EVENTS_PER_TASK", 2)
+    monkeypatch.setattr(shared, "ALERTS_PER_TASK", 3)
+    assert sorted(map(str, profiles.profile_changelog(merged, hist).collect())) == whole
+    alerts = shared.shared_phone_alerts(pairs, shared.customers_per_phone(pairs)).collect()
+    assert {a["new_customer_id"]: a["customer_ids"] for a in alerts} == {
+        f"c{i}": [f"c{k}" for k in range(i + 1)] for i in range(1, 7)}
