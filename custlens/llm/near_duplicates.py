@@ -26,9 +26,6 @@ MIN_SIMILARITY = 0.8
 # A pair at the least similarity shares no band once in about 3000 times.
 BANDS, ROWS = 20, 5
 COMPONENTS = BANDS * ROWS
-# Texts of a group with the same rare shingle that all others are compared with at
-# first; each further round takes twice as many, until the group holds no open pair.
-CENTRES = 4
 
 
 def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -116,12 +113,15 @@ def _numbered_shingles(text: str) -> list[int]:
 def candidates(signed: DataFrame) -> DataFrame:
     """Pairs (content, hub) that share a band, linear in the number of texts.
 
-    Within a band's group every text is compared with one hub, not with all
-    others. The hub is the text whose groups are largest: among edited copies
-    that is the one most like all the others. ``remaining_links`` finds every link of
-    texts unlike their hub. Texts that also share the next
-    band form a smaller group with a hub of its own, for families that differ
-    from the group's main one.
+    They are the first of two steps that find every link within every group of a
+    band. Here each text meets the group's hub, and all that are like it are
+    connected. The links of all other texts, with whatever member of the group,
+    come from ``remaining_links``. No text and no group is left out.
+
+    The hub is the text whose groups are largest: among edited copies that is the
+    one most like all the others. Texts that also share the next band form a
+    smaller group with a hub of its own, for families that differ from the group's
+    main one.
     """
     entries = signed.select("content", F.posexplode("bands").alias("band", "key"))
     crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -163,7 +163,8 @@ def prefix_entries(shingled: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` are (content, stray, component); texts of one component are
     connected already. With all shingles in one order, rarest first, two sets
     that overlap enough share one among the first fifth of each. What a whole
-    family has in common comes last in that order.
+    family has in common comes last in that order. ``rest`` counts the text's
+    shingles from this one on.
     """
     def first(part: float) -> Column:
         return F.floor(F.col("size") * part + 1e-6).cast("int") + 1
@@ -182,48 +183,34 @@ def prefix_entries(shingled: DataFrame, texts: DataFrame) -> DataFrame:
               .withColumn("alone", F.col("size") - F.size("held")))
     wide = F.greatest(first(1 - MIN_SIMILARITY) - F.col("alone"), F.lit(0))
     return (ranked.select("content", "stray", "component", "size", "alone",
-                          F.explode(F.slice("held", F.lit(1), wide)).alias("entry"))
+                          F.posexplode(F.slice("held", F.lit(1), wide)).alias("place", "entry"))
             .where("entry.open")
-            .select("content", "stray", "component", "size", F.col("entry.shingle").alias("shingle"))).checkpoint()
+            .select("content", "stray", "component", "size", F.col("entry.shingle").alias("shingle"),
+                    (F.col("size") - F.col("alone") - F.col("place")).alias("rest"))).checkpoint()
 
 
-def remaining_links(shingled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all near-duplicates with a stray among ``texts``.
+def open_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs (a, b) with a stray that can still be near-duplicates.
 
-    Of the texts that share a rare shingle, all are compared with the same few, which
-    then have met everyone and leave the group. Texts that have become connected need
-    no comparison, so large families take few rounds. A group is done when all its
-    texts are connected or compared.
+    The first shingle that two texts have in common leaves them no more common
+    shingles than either has from there on. Near-duplicates have enough; texts
+    that share only what is common to many do not, as that comes late in both.
     """
-    keys, centres, links = prefix_entries(shingled, texts), CENTRES, None
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("content"), "content")
-    size, other = F.col("s.size"), F.col("l.size")
-    while True:
-        groups = (keys.groupBy("shingle")
-                  .agg((F.max("stray") & (F.min("component") != F.max("component"))).alias("open")).where("open"))
-        drawn = (keys.join(groups.select("shingle"), "shingle", "left_semi")
-                 .withColumn("draw", F.row_number().over(order)).checkpoint())
-        if drawn.isEmpty():
-            return texts.select(F.col("content").alias("a"), F.col("content").alias("b")).limit(0) if links is None else links
-        pairs = (drawn.alias("s").join(drawn.where(F.col("draw") <= centres).alias("l"),
-                                       F.col("s.shingle") == F.col("l.shingle"))
-                 .where((F.col("l.draw") < F.col("s.draw")) & (F.col("s.stray") | F.col("l.stray"))
-                        & (F.col("s.component") != F.col("l.component"))
-                        & (F.least(size, other) >= MIN_SIMILARITY * F.greatest(size, other) - 1e-6))
-                 .select(F.col("s.content").alias("a"), F.col("l.content").alias("b"),
-                         F.col("s.component").alias("of_a"), F.col("l.component").alias("of_b"))
-                 .distinct().checkpoint())
-        ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
-        linked = compare(pairs.select("a", "b").distinct(),
-                         shingled.join(broadcast_if_small(ends), "content", "left_semi")).where("linked")
-        found = pairs.join(linked.select("a", "b"), ["a", "b"]).checkpoint()
-        keys = drawn.where(F.col("draw") > centres).drop("draw")
-        if not found.isEmpty():
-            links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
-            joined = connected(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-            keys = (keys.join(broadcast_if_small(joined.toDF("component", "name")), "component", "left")
-                    .withColumn("component", F.coalesce("name", "component")).drop("name"))
-        centres *= 2
+    enough = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (F.col("s.size") + F.col("o.size"))
+    return (entries.where("stray").alias("s")
+            .join(entries.alias("o"), (F.col("s.shingle") == F.col("o.shingle"))
+                  & (F.col("s.component") != F.col("o.component"))
+                  & (~F.col("o.stray") | (F.col("s.content") < F.col("o.content")))
+                  & (F.least("s.rest", "o.rest") >= enough - 1e-6))
+            .select(F.col("s.content").alias("a"), F.col("o.content").alias("b")).distinct())
+
+
+def remaining_links(shingled: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links (a, b) of a stray among ``texts`` with a text of another component."""
+    pairs = open_pairs(prefix_entries(shingled, texts)).checkpoint()
+    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
+    compared = compare(pairs, shingled.join(broadcast_if_small(ends), "content", "left_semi"))
+    return compared.where("linked").select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -298,10 +285,9 @@ def find_near_duplicates(df: DataFrame, id_column: str = "doc_id",
     open_texts = (unsettled(compared).join(names, F.col("content") == F.col("node"), "left")
                   .select("content", "stray", F.coalesce("component", "content").alias("component"))
                   .checkpoint())
-    # Read in every round, so their shingles are written once.
+    # Read more than once, so their shingles are written.
     sets = stored(shingled(sources.join(open_texts, "content", "left_semi")), "shingles")
-    found = remaining_links(sets, open_texts)
-    found = stored(found, "found")
+    found = stored(remaining_links(sets, open_texts), "found")
     if not found.isEmpty():
         names = connected(stored(links.union(found), "links"))
     names = names.withColumnRenamed("node", "content")

@@ -225,3 +225,17 @@ def test_near_duplicates_link_where_many_unlike_texts_share_every_shingle(spark)
     texts = spark.createDataFrame([(n, True, n) for n in names], "content binary, stray boolean, component binary")
     found = near_duplicates.remaining_links(shingled, texts).collect()
     assert {frozenset((r.a[0], r.b[0])) for r in found} == {frozenset((i, i + 1)) for i in range(0, 200, 2)}
+
+
+def test_few_texts_of_a_large_unlike_family_are_compared(spark):
+    """Three quarters of every text are common to all; each is like one other alone."""
+    random.seed(4)
+    common, sets = list(range(300)), []
+    for pair in range(150):
+        own = range(1000 * (pair + 1), 1000 * (pair + 1) + 100)
+        sets += [common + list(own), common + list(own[:90]) + [-2 * pair - 1]]
+    names = [i.to_bytes(2) for i in range(len(sets))]
+    shingled = spark.createDataFrame(list(zip(names, sets)), "content binary, shingles array<bigint>")
+    texts = spark.createDataFrame([(n, True, n) for n in names], "content binary, stray boolean, component binary")
+    pairs = near_duplicates.open_pairs(near_duplicates.prefix_entries(shingled, texts)).collect()
+    assert {(int.from_bytes(r.a), int.from_bytes(r.b)) for r in pairs} == {(i, i + 1) for i in range(0, 300, 2)}
