@@ -44,6 +44,9 @@ def test_keys_with_one_address_become_one_person(spark):
     assert [(v["start"], v["end"]) for v in found["a"]["emails"]] == [
         (at(7), at(8)), (at(8), at(9)), (at(9), at(11)), (at(11), None)]
     assert found["c"]["name"] is None and found["c"]["phones"] == []
+    # Keys that are persons of their own need not be listed.
+    several = persons.where("person_id = 'a'")
+    assert {r["person_id"]: r for r in profiles.unify(known, several).collect()} == found
 
 
 def test_clusters_are_ranked_by_size(spark):
