@@ -1,5 +1,8 @@
 """Contacts, persons, clusters, strict mode and moved records on made-up rows."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from custlens.operators import profiles, records, shared
@@ -118,3 +121,22 @@ def test_profiles_replayed_from_deltas(spark, small, workdir):
         keys = want.select("customer_key")
         found = profiles.replay(deltas, seq).join(keys, "customer_key", "left_semi")
         assert rows_of(found.collect(), want.columns) == rows_of(want.collect(), want.columns)
+
+
+def test_published_profiles_are_stored_once(spark, workdir):
+    """A customer's 300 made-up name updates: the topic holds the profiles, no checkpoint repeats them."""
+    def stored():
+        return sum(f.stat().st_size for f in checkpoints.rglob("*") if f.is_file())
+
+    checkpoints = Path(spark.sparkContext.getConf().get("spark.checkpoint.dir"))
+    log_df(spark, [("c1", event("NameUpdated", "c1", "name", {"firstName": f"Ann {i}", "lastName": None}),
+                    "name-updates", 0, i, at(12, i // 60, i % 60)) for i in range(300)]).write.parquet(
+        f"{workdir}/update_log.parquet")
+    before = stored()
+    found = sorted(profile_jobs.profile_log_publish(spark, workdir, out_dir=f"{workdir}/out").collect(),
+                   key=lambda r: r["offset"])
+    assert [(r["offset"], r["seq"], len(json.loads(r["value"])["names"])) for r in found] == [
+        (i, i + 1, i + 1) for i in range(300)]
+    assert stored() - before < sum(len(r["value"]) for r in found) / 4
+    topic = spark.read.parquet(f"{workdir}/out/{profile_jobs.PROFILE_TOPIC}").collect()
+    assert {r["offset"]: r["value"].decode() for r in topic} == {r["offset"]: r["value"] for r in found}
