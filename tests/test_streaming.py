@@ -243,3 +243,41 @@ def test_log_without_accepted_events(spark, workdir):
 
     root = _log_of(spark, [("c1", b"[]", "name-updates", 0, 0, at(12))])
     assert streams.customer_profile_stream(spark, root, work=workdir).count() == 0
+
+
+def test_profiles_are_streamed_row_by_row(spark, workdir, monkeypatch):
+    """Thousands of large profiles in one block of the vectorized reader exceed any memory."""
+    from builders import at
+    from custlens.streaming import shared as job
+
+    root, seen, write = _log_of(spark, [("c1", GOOD, "name-updates", 0, 0, at(12))]), [], job.sinks.write_version
+
+    def watched(batch, path, number):
+        # The session that opened the source sets how its files are read.
+        seen.append(spark.conf.get("spark.sql.parquet.enableVectorizedReader"))
+        write(batch, path, number)
+
+    monkeypatch.setattr(job.sinks, "write_version", watched)
+    job.run_shared_phone_stream(spark, f"{root}/update_log.parquet", workdir)
+    assert seen and set(seen) == {"false"}
+    assert spark.conf.get("spark.sql.parquet.enableVectorizedReader") == "true"
+
+
+def test_growing_rows_are_written_in_row_groups_of_normal_size(spark, workdir):
+    from pathlib import Path
+
+    from custlens.sources import sinks
+
+    # Made-up text that hardly compresses: rows of 64 bytes at first, of 38 kB at last.
+    rows = spark.range(0, 600, 1, 1).selectExpr(
+        "id", "array_join(transform(sequence(0, id), x -> sha2(concat(id, '-', x), 256)), '') AS value")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("parquet.block.size", str(1 << 20))
+    try:
+        sinks.write_table(rows, f"{workdir}/grown", large_rows=True)
+    finally:
+        conf.unset("parquet.block.size")
+    (path,) = Path(workdir, "grown").glob("*.parquet")
+    groups = pq.ParquetFile(path).metadata
+    assert groups.num_rows == 600
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 3 << 20
